@@ -178,11 +178,11 @@ def interaction_graph(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def element_candidates(events: DataFrame) -> DataFrame:
+def element_candidates(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Five tagged rows per event: three vertices and two edges, not distinct.
 
-    Columns are ``kind, id, label, type, src, dst, action``; rows whose id (or
-    edge end) is null are dropped.
+    Columns are ``<by...>, kind, id, label, type, src, dst, action``; rows
+    whose id (or edge end) is null are dropped.
     """
     n = _null_str()
 
@@ -215,7 +215,7 @@ def element_candidates(events: DataFrame) -> DataFrame:
         edge("user_id", "product_id", F.col("action_type")),
         edge("seller_id", "product_id", F.lit(OFFER_ACTION)),
     )
-    out = events.select(F.inline(rows))
+    out = events.select(*by, F.inline(rows))
     return out.where(
         ((F.col("kind") == VERTEX) & F.col("id").isNotNull())
         | ((F.col("kind") == EDGE) & F.col("src").isNotNull() & F.col("dst").isNotNull())

@@ -32,3 +32,16 @@ def interactions(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw landing files: file name, landing time and body text."""
     return read_table(spark, base_dir, "event_files")
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a stored table as a stream source, with its declared schema.
+
+    A file source watches a folder, so the folder is watched with a filter on
+    the table's file name; files added later under that name are read once.
+    """
+    return (
+        spark.readStream.schema(TABLE_SCHEMAS[name])
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(base_dir)
+    )
