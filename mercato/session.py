@@ -45,3 +45,16 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     state; pass the same ``run_id`` to resume a stopped stream.
     """
     return f"{checkpoint_root(spark)}/{job}/{run_id or uuid.uuid4().hex}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, changelog
+    checkpoints) unless the session already names a state store provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
