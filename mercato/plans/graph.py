@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import analysis, elements, graph
 from mercato.operators.components import connected_components
+from mercato.session import work_dir
+from mercato.sources.graph_store import GraphStore
 from mercato.sources.tables import interactions, read_table
 
 
@@ -91,9 +93,17 @@ def graph_elements_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elements.element_json(*_nodes_and_edges(spark, tables_dir))
 
 
-def graph_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole graph as flat node and edge element rows with both counts."""
-    return elements.with_snapshot_counts(elements.snapshot_rows(*_nodes_and_edges(spark, tables_dir)))
+def graph_snapshot(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the whole graph for a viewer and return its element rows.
+
+    Writes the JSON element records (nodes before edges) and a one-line JSON
+    file with the vertex and edge counts under ``folder`` (a new folder under
+    the checkpoint folder by default); returns the flat node and edge rows,
+    each with both counts.
+    """
+    nodes, edges = _nodes_and_edges(spark, tables_dir)
+    elements.export_snapshot(nodes, edges, folder or work_dir(spark, "graph_snapshot_export"))
+    return elements.with_snapshot_counts(elements.snapshot_rows(nodes, edges))
 
 
 def degree_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,3 +177,15 @@ def merged_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_graph_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every merged vertex with its degree over the merged edges."""
     return graph.degrees_of_elements(merged_graph(spark, tables_dir))
+
+
+def graph_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge the events' graph into the prior graph and publish the result.
+
+    The merged graph becomes the current version of the graph store under
+    ``store_root`` (a new folder under the checkpoint folder by default) and is
+    read back as one element table.
+    """
+    store = GraphStore(spark, store_root or work_dir(spark, "graph_merge"))
+    store.publish(merged_graph(spark, tables_dir))
+    return store.elements()

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import windows
+from mercato.session import work_dir
 from mercato.sources.tables import interactions, read_table
+from mercato.sources.window_store import WindowMetricsStore
 
 
 def window_action_counts(
@@ -50,6 +52,15 @@ def window_updates_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.current_window_counts(read_table(spark, tables_dir, "window_updates"))
 
 
-def window_documents_from_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One complete document per window folded from the change log."""
-    return windows.fold_change_log(read_table(spark, tables_dir, "window_updates"))
+def window_documents_from_change_log(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None
+) -> DataFrame:
+    """Upsert the change log into a window metrics store and read the documents.
+
+    The store (under ``store_root``, a new folder under the checkpoint folder
+    by default) keeps the change rows by batch and one complete document per
+    window; replaying the same change rows leaves the documents unchanged.
+    """
+    store = WindowMetricsStore(spark, store_root or work_dir(spark, "window_metrics_sink"))
+    store.upsert(read_table(spark, tables_dir, "window_updates"))
+    return store.documents()
