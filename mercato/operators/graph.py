@@ -145,20 +145,60 @@ def attach_degrees(vertices: DataFrame, degrees: DataFrame) -> DataFrame:
     )
 
 
+def _degree_contributions(elements: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per element, what it adds to the row of each id it touches.
+
+    A vertex row adds its (label, type) and no degree; an edge row adds one to
+    the degree of its source and one to that of its destination.
+    """
+    no_vertex = F.lit(None).cast("struct<label:string,type:string>")
+    vertex = F.array(
+        F.struct(
+            F.col("id").alias("vid"),
+            F.struct("label", "type").alias("v"),
+            F.lit(0).cast("long").alias("e"),
+        )
+    )
+    edge = F.array(
+        F.struct(F.col("src").alias("vid"), no_vertex.alias("v"), F.lit(1).cast("long").alias("e")),
+        F.struct(F.col("dst").alias("vid"), no_vertex.alias("v"), F.lit(1).cast("long").alias("e")),
+    )
+    return elements.select(*by, F.inline(F.when(F.col("kind") == VERTEX, vertex).otherwise(edge)))
+
+
+def degrees_of_elements(elements: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Vertices of a distinct element table with their degree over its edges.
+
+    ``(<by...>, id, label, type, degree)``: one row per distinct vertex; an id
+    with several labels or types has one row each, sharing the degree; a
+    vertex without edges has degree 0 and an edge end without a vertex row
+    gives no row.  Vertex rows and edge ends are folded in one aggregation
+    keyed by id (the set of (label, type) pairs of an id is small), so no join
+    is needed and a hot id is combined map-side in every task.
+    """
+    per_id = _degree_contributions(elements, by).groupBy(*by, "vid").agg(
+        F.collect_set("v").alias("vs"), F.sum("e").alias("degree")
+    )
+    return per_id.select(
+        *by,
+        F.col("vid").alias("id"),
+        F.explode("vs").alias("v"),
+        F.col("degree").cast("long").alias("degree"),
+    ).select(*by, "id", "v.label", "v.type", "degree")
+
+
 def id_types_with_degree(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every vertex id of the events with its set of types and its degree.
 
-    Returns ``(<by...>, id, types, degree)``.  Vertices are grouped by id (an
-    id has at most one type per role, so the set holds at most three values)
-    and degrees are counted by id: both sides are hash-partitioned on the same
-    key and the join needs no further exchange.
+    Returns ``(<by...>, id, types, degree)`` from one scan of the events: the
+    distinct elements, then one aggregation per id.
     """
-    keys = (*by, "id")
-    types = vertex_candidates(events, by).groupBy(*keys).agg(F.collect_set("type").alias("types"))
-    degrees = vertex_degrees(graph_edges(events, by), by)
-    joined = types.join(degrees, list(keys), "left")
-    return joined.select(
-        *keys, "types", F.coalesce(F.col("degree"), F.lit(0)).cast("long").alias("degree")
+    elements = element_candidates(events, by).distinct()
+    per_id = _degree_contributions(elements, by).groupBy(*by, "vid").agg(
+        F.collect_set("v.type").alias("types"), F.sum("e").alias("degree")
+    )
+    return per_id.where(F.size("types") > 0).select(
+        *by, F.col("vid").alias("id"), "types", F.col("degree").cast("long").alias("degree")
     )
 
 
@@ -166,11 +206,10 @@ def interaction_graph(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every user, product and seller vertex of the events with its degree.
 
     ``(<by...>, id, label, type, degree)``: label equals id; an id used in two
-    roles gives two rows sharing one degree.
+    roles gives two rows sharing one degree.  With ``by`` columns, one
+    separate graph per value of those columns.
     """
-    return id_types_with_degree(events, by).select(
-        *by, "id", F.col("id").alias("label"), F.explode("types").alias("type"), "degree"
-    )
+    return degrees_of_elements(element_candidates(events, by).distinct(), by)
 
 
 # ---------------------------------------------------------------------------
@@ -277,7 +316,3 @@ def graph_counts(elements: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == EDGE).cast("long").alias("edge_count"),
     )
 
-
-def degrees_of_elements(elements: DataFrame) -> DataFrame:
-    """Vertices of a distinct element table with their degree over its edges."""
-    return attach_degrees(element_vertices(elements), vertex_degrees(element_edges(elements)))

@@ -2,11 +2,12 @@
 
 Layout under the store's root::
 
-    version=<n>/vertices/   (id, label, type)
-    version=<n>/edges/      (src, dst, action)
-    versions/               one row per published version: version, published_at
+    version=<n>/kind=vertex/   vertex elements (id, label, type)
+    version=<n>/kind=edge/     edge elements (src, dst, action)
+    versions/                  one row per published version: version, published_at
 
-Publishing writes a new version's two tables and then appends its row to the
+Publishing writes a new version's elements in one job, partitioned by kind,
+and then appends its row to the
 version log; readers take the newest logged version, so a merged graph
 replaces the previous one in a single step and a failed publish leaves the
 previous version current.  Old versions stay readable for audits.
@@ -20,9 +21,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators.graph import edges_as_elements, element_edges, element_vertices, vertices_as_elements
-from mercato.schema import EDGE_SCHEMA, VERTEX_SCHEMA
+from pyspark.sql import types as T
 
+from mercato.operators.graph import element_edges, element_vertices
+from mercato.schema import ELEMENT_COLUMNS
+
+ELEMENTS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ELEMENT_COLUMNS if c != "kind"]
+    + [T.StructField("kind", T.StringType())]
+)
 VERSIONS_SCHEMA = "version long, published_at timestamp"
 
 
@@ -43,27 +50,26 @@ class GraphStore:
     def publish(self, elements: DataFrame) -> int:
         """Write a distinct element table as the next version and make it current."""
         version = (self.current_version() or 0) + 1
-        base = f"{self.root}/version={version}"
-        element_vertices(elements).write.mode("overwrite").parquet(f"{base}/vertices")
-        element_edges(elements).write.mode("overwrite").parquet(f"{base}/edges")
+        elements.select(*ELEMENT_COLUMNS).write.mode("overwrite").partitionBy("kind").parquet(
+            f"{self.root}/version={version}"
+        )
         now = dt.datetime.now(dt.timezone.utc)
         self.spark.createDataFrame([(version, now)], VERSIONS_SCHEMA).write.mode("append").parquet(
             f"{self.root}/versions"
         )
         return version
 
-    def vertices(self) -> DataFrame:
+    def elements(self) -> DataFrame:
+        """The current version as one element table."""
         v = self.current_version()
         if v is None:
-            return self.spark.createDataFrame([], VERTEX_SCHEMA)
-        return self.spark.read.schema(VERTEX_SCHEMA).parquet(f"{self.root}/version={v}/vertices")
+            return self.spark.createDataFrame([], ELEMENTS_SCHEMA)
+        return self.spark.read.schema(ELEMENTS_SCHEMA).parquet(f"{self.root}/version={v}").select(
+            *ELEMENT_COLUMNS
+        )
 
-    def edges(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], EDGE_SCHEMA)
-        return self.spark.read.schema(EDGE_SCHEMA).parquet(f"{self.root}/version={v}/edges")
+    def vertices(self) -> DataFrame:
+        return element_vertices(self.elements())
 
-    def elements(self) -> DataFrame:
-        """The current version as one element table."""
-        return vertices_as_elements(self.vertices()).unionByName(edges_as_elements(self.edges()))
+    def edges(self) -> DataFrame:
+        return element_edges(self.elements())

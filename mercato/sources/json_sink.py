@@ -17,8 +17,14 @@ from mercato.functions.columns import ISO_MICROS_OFFSET
 from mercato.schema import EVENT_FIELDS
 
 
-def write_json_events(events: DataFrame, folder: str, files: int | None = None) -> None:
-    """Append events (with ``ts`` as the event time) to a landing folder."""
+def write_json_events(
+    events: DataFrame, folder: str, files: int | None = None, max_events_per_file: int = 10_000
+) -> None:
+    """Append events (with ``ts`` as the event time) to a landing folder.
+
+    Files hold at most ``max_events_per_file`` events, so a source that reads
+    each landing file whole never gets an oversized one.
+    """
     out = events.select(
         F.col("ts").alias("timestamp"), *[F.col(c) for c in EVENT_FIELDS[1:]]
     )
@@ -29,5 +35,6 @@ def write_json_events(events: DataFrame, folder: str, files: int | None = None)
         .option("timestampFormat", ISO_MICROS_OFFSET)
         .option("encoding", "UTF-8")
         .option("compression", "none")
+        .option("maxRecordsPerFile", str(max_events_per_file))
         .json(folder)
     )

@@ -2,12 +2,13 @@
 
 Layout under the store's root::
 
-    changelog/window_date=<d>/batch_id=<n>/   running counts a batch changed
-    documents/window_date=<d>/                one complete document per window
+    changelog/window_date=<d>/   running counts each batch changed, with batch_id
+    documents/window_date=<d>/   one complete document per window
 
-A batch's change rows are written first (overwriting that batch's folders,
-so a replayed batch changes nothing), then the documents of the UTC days it
-touched are rebuilt from the change log and replace those days only.  The
+A batch's change rows are appended first, then the documents of the UTC days
+it touched are rebuilt from the change log and replace those days only.  A
+replayed batch appends the same rows again, which changes nothing: the
+current count of a (window, action) is the one of its largest batch id.  The
 rebuild reads only the touched days' change log (partition pruning), a
 volume bounded by the number of windows in a day rather than by the number
 of events.  Any write error propagates, so a streaming batch fails and is
@@ -61,17 +62,16 @@ class WindowMetricsStore:
             F.col("count").cast("long"),
         )
         (
-            dated.repartition("window_date", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_date", "batch_id")
+            dated.repartition("window_date")
+            .write.mode("append")
+            .partitionBy("window_date")
             .parquet(self.changelog_path)
         )
         return dated.select("window_date").distinct()
 
     def changelog(self) -> DataFrame:
         schema = T.StructType(
-            [T.StructField("window_date", T.DateType())] + list(WINDOW_UPDATES_SCHEMA.fields)
+            list(WINDOW_UPDATES_SCHEMA.fields) + [T.StructField("window_date", T.DateType())]
         )
         try:
             return self.spark.read.schema(schema).parquet(self.changelog_path)
