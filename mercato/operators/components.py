@@ -8,9 +8,9 @@ number of nodes, not with the graph's diameter.  When it converges every
 component is a star whose centre is its smallest id (code-point order, as
 Spark compares strings).
 
-Lineage is cut after every round with ``DataFrame.checkpoint()``, which writes
-to the cluster's checkpoint folder (``spark.checkpoint.dir``), so a lost
-executor recomputes at most one round.
+Lineage is cut after every round by writing the round's links as a table in
+the cluster's checkpoint folder (``spark.checkpoint.dir``), so a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.session import require_checkpoint_dir
+from mercato.session import materialize, work_dir
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -64,10 +64,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ``nodes`` has an ``id`` column (duplicates allowed); ``edges`` has ``src``
     and ``dst``.  ``component`` is the smallest id of the component.
     """
-    require_checkpoint_dir(nodes.sparkSession)
-    links = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
-        stepped = _small_star(_large_star(links)).checkpoint()
+    root = work_dir(nodes.sparkSession, "connected_components")
+    links = materialize(_undirected(edges), f"{root}/round=0")
+    for i in range(1, max_rounds + 1):
+        stepped = materialize(_small_star(_large_star(links)), f"{root}/round={i}")
         if _same(stepped, links):
             links = stepped
             break

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import analysis, elements, graph
 from mercato.operators.components import connected_components
-from mercato.session import require_checkpoint_dir, work_dir
+from mercato.session import materialize, work_dir
 from mercato.sources.graph_store import GraphStore
 from mercato.sources.tables import interactions, read_table
 
@@ -101,9 +101,9 @@ def graph_snapshot(spark: SparkSession, tables_dir: str, folder: str | None = No
     the checkpoint folder by default); returns the flat node and edge rows,
     each with both counts.
     """
-    require_checkpoint_dir(spark)
-    rows = elements.snapshot_rows(*_nodes_and_edges(spark, tables_dir)).checkpoint()
-    elements.export_snapshot(rows, folder or work_dir(spark, "graph_snapshot_export"))
+    folder = folder or work_dir(spark, "graph_snapshot_export")
+    rows = materialize(elements.snapshot_rows(*_nodes_and_edges(spark, tables_dir)), f"{folder}/rows")
+    elements.export_snapshot(rows, folder)
     return elements.with_snapshot_counts(rows)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -58,3 +58,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a parquet table at ``path`` and return it read back.
+
+    Cuts the lineage like ``DataFrame.checkpoint()`` does, but computes the
+    input once (a reliable checkpoint computes it a second time to write it)
+    and leaves a table any executor can re-read after a failure.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

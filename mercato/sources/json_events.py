@@ -42,6 +42,17 @@ WIRE_SCHEMA = T.StructType(
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
+TEXT_FIELDS = EVENT_COLUMNS[1:-1]
+
+
+def _non_string_value(field: str) -> str:
+    """A key of the line (not inside a string) followed by a number, boolean,
+    object or array rather than a JSON string or null."""
+    return r'(?<!\\)"' + field + r'"\s*:\s*[-0-9tf{\[]'
+
+
+_ANY_NON_STRING = r'(?<!\\)"(' + "|".join(TEXT_FIELDS) + r')"\s*:\s*[-0-9tf{\[]'
+
 
 def body_lines(files: DataFrame, body: str = "body") -> DataFrame:
     """Split each body into numbered lines, dropping blank ones.
@@ -75,10 +86,15 @@ def decode_line(line: Column) -> dict[str, Column]:
     price = rec["price"]
     # JSON numbers are finite; NaN or infinity can only come from a string.
     bad_price = price.isNotNull() & (F.isnan(price) | (F.abs(price) == float("inf")))
-    corrupt = rec[CORRUPT].isNotNull() | bad_ts | bad_price
+    # Spark keeps any JSON value of a string field as its text; a value that
+    # is not a string is a wrongly typed field.  The per-field checks only run
+    # on the rare lines the combined pattern matches.
+    any_bad_text = line.rlike(_ANY_NON_STRING)
+    bad_text = {name: any_bad_text & line.rlike(_non_string_value(name)) for name in TEXT_FIELDS}
+    corrupt = rec[CORRUPT].isNotNull() | bad_ts | bad_price | any_bad_text
     fields = {"ts": ts}
-    for name in EVENT_COLUMNS[1:]:
-        fields[name] = rec[name]
+    for name in TEXT_FIELDS:
+        fields[name] = F.when(~bad_text[name], rec[name])
     fields["price"] = F.when(~bad_price, price)
     fields["corrupt_record"] = F.when(corrupt, line)
     return fields
