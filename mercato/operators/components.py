@@ -55,7 +55,12 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.join(y, ["a", "b"], "left_anti").isEmpty() and y.join(x, ["a", "b"], "left_anti").isEmpty()
+    """Two distinct link tables are equal when their sizes and their overlap agree.
+
+    The sizes come from the written tables' metadata; the overlap is one join.
+    """
+    n = x.count()
+    return n == y.count() and x.join(y, ["a", "b"]).count() == n
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
