@@ -74,14 +74,12 @@ def keyed_window_counts(
 def fold_documents(keyed_counts: DataFrame) -> DataFrame:
     """``(window_start, window_end, key, count)`` -> one row per window.
 
-    Returns ``window_start, window_end`` as UTC text, ``actions`` as a map in
-    key order and ``total_actions``; the few (window, key) rows of a window
-    are small, so collecting them per window is bounded by its action count.
+    ``keyed_counts`` holds one row per (window, key).  Returns
+    ``window_start, window_end`` as UTC text, ``actions`` as a map in key
+    order and ``total_actions``; a window's rows are as many as its distinct
+    actions, so collecting them per window stays small.
     """
-    per_key = keyed_counts.groupBy("window_start", "window_end", "key").agg(
-        F.sum("count").cast("long").alias("count")
-    )
-    docs = per_key.groupBy("window_start", "window_end").agg(
+    docs = keyed_counts.groupBy("window_start", "window_end").agg(
         sorted_count_map("key", "count").alias("actions"),
         F.sum("count").cast("long").alias("total_actions"),
     )
