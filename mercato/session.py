@@ -67,5 +67,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     input once (a reliable checkpoint computes it a second time to write it)
     and leaves a table any executor can re-read after a failure.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

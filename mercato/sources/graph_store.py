@@ -2,20 +2,21 @@
 
 Layout under the store's root::
 
-    version=<n>/kind=vertex/   vertex elements (id, label, type)
-    version=<n>/kind=edge/     edge elements (src, dst, action)
-    versions/                  one row per published version: version, published_at
+    <folder>/kind=vertex/   vertex elements (id, label, type)
+    <folder>/kind=edge/     edge elements (src, dst, action)
+    versions/               one row per published version: version, folder, published_at
 
 Publishing writes a new version's elements in one job, partitioned by kind,
-and then appends its row to the
-version log; readers take the newest logged version, so a merged graph
-replaces the previous one in a single step and a failed publish leaves the
-previous version current.  Old versions stay readable for audits.
+into a folder of its own, and then appends its row to the version log;
+readers take the newest logged version, so a merged graph replaces the
+previous one in a single step and a failed publish leaves the previous
+version current.  Nothing is deleted; old versions stay readable for audits.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ ELEMENTS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ELEMENT_COLUMNS if c != "kind"]
     + [T.StructField("kind", T.StringType())]
 )
-VERSIONS_SCHEMA = "version long, published_at timestamp"
+VERSIONS_SCHEMA = "version long, folder string, published_at timestamp"
 
 
 class GraphStore:
@@ -44,27 +45,33 @@ class GraphStore:
         except AnalysisException:
             return self.spark.createDataFrame([], VERSIONS_SCHEMA)
 
+    def _current(self):
+        return self._versions().orderBy(F.col("version").desc()).first()
+
     def current_version(self) -> int | None:
-        return self._versions().agg(F.max("version")).first()[0]
+        row = self._current()
+        return None if row is None else row.version
 
     def publish(self, elements: DataFrame) -> int:
         """Write a distinct element table as the next version and make it current."""
-        version = (self.current_version() or 0) + 1
-        elements.select(*ELEMENT_COLUMNS).write.mode("overwrite").partitionBy("kind").parquet(
-            f"{self.root}/version={version}"
+        current = self.current_version()
+        version = (current or 0) + 1
+        folder = f"v{version}-{uuid.uuid4().hex}"
+        elements.select(*ELEMENT_COLUMNS).write.mode("errorifexists").partitionBy("kind").parquet(
+            f"{self.root}/{folder}"
         )
         now = dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(version, now)], VERSIONS_SCHEMA).write.mode("append").parquet(
-            f"{self.root}/versions"
-        )
+        self.spark.createDataFrame([(version, folder, now)], VERSIONS_SCHEMA).write.mode(
+            "append"
+        ).parquet(f"{self.root}/versions")
         return version
 
     def elements(self) -> DataFrame:
         """The current version as one element table."""
-        v = self.current_version()
-        if v is None:
+        row = self._current()
+        if row is None:
             return self.spark.createDataFrame([], ELEMENTS_SCHEMA)
-        return self.spark.read.schema(ELEMENTS_SCHEMA).parquet(f"{self.root}/version={v}").select(
+        return self.spark.read.schema(ELEMENTS_SCHEMA).parquet(f"{self.root}/{row.folder}").select(
             *ELEMENT_COLUMNS
         )
 

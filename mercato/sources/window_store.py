@@ -3,16 +3,19 @@
 Layout under the store's root::
 
     changelog/window_date=<d>/   running counts each batch changed, with batch_id
-    documents/window_date=<d>/   one complete document per window
-
-A batch's change rows are appended first, then the documents of the UTC days
-it touched are rebuilt from the change log and replace those days only.  A
-replayed batch appends the same rows again, which changes nothing: the
-current count of a (window, action) is the one of its largest batch id.  The
-rebuild reads only the touched days' change log (partition pruning), a
-volume bounded by the number of windows in a day rather than by the number
-of events.  Any write error propagates, so a streaming batch fails and is
-retried from its checkpoint instead of being lost.
+    documents/window_date=<d>/   complete documents of the windows each batch touched
+
+A batch's change rows are appended first; then the complete document of
+every window the batch touched is rebuilt from the change log and appended.
+Readers take, per window key, the document with the largest
+``last_batch_id``, so appending is an upsert by window key and the windows a
+batch did not touch keep their documents.  A replayed batch appends the same
+rows again, which changes nothing: the current count of a (window, action)
+is the one of its largest batch id.  The rebuild reads only the touched
+days' change log (partition pruning), a volume bounded by the number of
+windows in a day rather than by the number of events.  Nothing is deleted.
+Any write error propagates, so a streaming batch fails and is retried from
+its checkpoint instead of being lost.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ from mercato.functions import utc_date
 from mercato.operators.windows import fold_change_log
 from mercato.schema import WINDOW_UPDATES_SCHEMA
 
+DOCUMENTS_SCHEMA = (
+    "window_key string, window_start string, window_end string, actions string, "
+    "total_actions bigint, last_batch_id bigint, window_date date"
+)
 DOCUMENT_COLUMNS = (
     "window_key",
     "window_start",
@@ -49,11 +56,8 @@ class WindowMetricsStore:
     def documents_path(self) -> str:
         return f"{self.root}/documents"
 
-    def write_changes(self, changes: DataFrame) -> DataFrame:
-        """Store change rows ``batch_id, window, action_type, count``.
-
-        Returns the distinct UTC days the rows touch.
-        """
+    def write_changes(self, changes: DataFrame) -> None:
+        """Append change rows ``batch_id, window, action_type, count``."""
         dated = changes.select(
             utc_date("window.start").alias("window_date"),
             F.col("batch_id").cast("long"),
@@ -67,7 +71,6 @@ class WindowMetricsStore:
             .partitionBy("window_date")
             .parquet(self.changelog_path)
         )
-        return dated.select("window_date").distinct()
 
     def changelog(self) -> DataFrame:
         schema = T.StructType(
@@ -78,28 +81,37 @@ class WindowMetricsStore:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def refresh_documents(self, days: DataFrame) -> None:
-        """Rebuild and replace the documents of the given ``window_date`` values."""
-        log = self.changelog().join(days, "window_date", "left_semi")
+    def refresh_documents(self, windows: DataFrame) -> None:
+        """Rebuild and append the documents of the given windows (a ``window`` column)."""
+        touched = windows.select("window", utc_date("window.start").alias("window_date")).distinct()
+        days = touched.select("window_date").distinct()
+        log = (
+            self.changelog()
+            .join(days, "window_date", "left_semi")
+            .join(touched, ["window_date", "window"], "left_semi")
+        )
         docs = fold_change_log(log.drop("window_date")).withColumn(
             "window_date", F.to_date("window_start")
         )
         (
             docs.repartition("window_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("window_date")
             .parquet(self.documents_path)
         )
 
     def upsert(self, changes: DataFrame) -> None:
-        """Record change rows and refresh the documents of the days they touch."""
-        self.refresh_documents(self.write_changes(changes))
+        """Record change rows and refresh the documents of the windows they touch."""
+        self.write_changes(changes)
+        self.refresh_documents(changes)
 
     def documents(self) -> DataFrame:
-        """Every window's current document."""
+        """Every window's current document: its newest by ``last_batch_id``."""
         try:
-            return self.spark.read.parquet(self.documents_path).select(*DOCUMENT_COLUMNS)
+            docs = self.spark.read.schema(DOCUMENTS_SCHEMA).parquet(self.documents_path)
         except AnalysisException:
-            schema = "window_key string, window_start string, window_end string, actions string, total_actions bigint, last_batch_id bigint"
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], DOCUMENTS_SCHEMA).select(*DOCUMENT_COLUMNS)
+        latest = docs.groupBy("window_key").agg(
+            F.max(F.struct("last_batch_id", "total_actions", "window_start", "window_end", "actions")).alias("d")
+        )
+        return latest.select("window_key", "d.window_start", "d.window_end", "d.actions", "d.total_actions", "d.last_batch_id")
