@@ -316,3 +316,49 @@ def graph_counts(elements: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == EDGE).cast("long").alias("edge_count"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# The graph as a value: a pair of DataFrames
+# ---------------------------------------------------------------------------
+
+
+class InteractionGraph:
+    """A property graph held as two DataFrames, ``vertices (id, label, type)``
+    and ``edges (src, dst, action)``, with the column names graph libraries
+    use, so the tables can be handed to one directly.
+
+    Both tables are kept distinct; every method returns DataFrames and
+    collects nothing.
+    """
+
+    def __init__(self, vertices: DataFrame, edges: DataFrame):
+        self.vertices = vertices.select("id", "label", "type")
+        self.edges = edges.select("src", "dst", "action")
+
+    @classmethod
+    def from_events(cls, events: DataFrame) -> "InteractionGraph":
+        return cls(graph_vertices(events), graph_edges(events))
+
+    @classmethod
+    def from_elements(cls, elements: DataFrame) -> "InteractionGraph":
+        return cls(element_vertices(elements), element_edges(elements))
+
+    def elements(self) -> DataFrame:
+        return vertices_as_elements(self.vertices).unionByName(edges_as_elements(self.edges))
+
+    def degrees(self) -> DataFrame:
+        """``(id, degree)`` for every id that ends an edge."""
+        return vertex_degrees(self.edges)
+
+    def vertices_with_degree(self) -> DataFrame:
+        """``(id, label, type, degree)``; vertices without edges get 0."""
+        return degrees_of_elements(self.elements())
+
+    def counts(self) -> DataFrame:
+        """One row: ``vertex_count, edge_count``."""
+        return graph_counts(self.elements())
+
+    def merge(self, other: "InteractionGraph") -> "InteractionGraph":
+        """The union of two graphs without duplicates (idempotent, commutative)."""
+        return InteractionGraph.from_elements(merge_graphs(self.elements(), other.elements()))

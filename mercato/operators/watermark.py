@@ -26,6 +26,21 @@ from mercato.functions import time_slot
 from mercato.schema import SLOT_SECONDS, WATERMARK_SECONDS, WINDOW_DURATION
 
 
+def slot_event_time_max(events: DataFrame, slot_col: str = "slot", ts: str = "ts") -> DataFrame:
+    """``(slot, seen_max)``: the largest event time in slots ``<= slot - 2``.
+
+    One row per slot holding an event with a time; ``seen_max`` is null while
+    no such event exists.  This is the watermark before the delay is taken off.
+    """
+    per_slot = (
+        events.where(F.col(ts).isNotNull())
+        .groupBy(slot_col)
+        .agg(F.max(ts).alias("slot_max"))
+    )
+    upto_two_before = Window.orderBy(slot_col).rangeBetween(Window.unboundedPreceding, -2)
+    return per_slot.select(slot_col, F.max("slot_max").over(upto_two_before).alias("seen_max"))
+
+
 def slot_cutoffs(
     events: DataFrame,
     slot_col: str = "slot",
@@ -36,15 +51,45 @@ def slot_cutoffs(
 
     ``watermark`` is null while no event time exists in slots ``<= slot - 2``.
     """
-    per_slot = (
-        events.where(F.col(ts).isNotNull())
-        .groupBy(slot_col)
-        .agg(F.max(ts).alias("slot_max"))
+    seen = slot_event_time_max(events, slot_col, ts)
+    return seen.select(
+        slot_col, (F.col("seen_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark")
     )
-    upto_two_before = Window.orderBy(slot_col).rangeBetween(Window.unboundedPreceding, -2)
-    m = F.max("slot_max").over(upto_two_before)
-    return per_slot.select(
-        slot_col, (m - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark")
+
+
+def delay_sweep(
+    events: DataFrame,
+    delays_seconds: tuple[int, ...],
+    arrival: str = "arrived_at",
+    ts: str = "ts",
+    slot_seconds: int = SLOT_SECONDS,
+    duration: str = WINDOW_DURATION,
+) -> DataFrame:
+    """Events each candidate watermark delay would drop, in one pass.
+
+    An event is dropped under delay ``d`` when its window ends at or before
+    ``seen_max - d``, that is when its margin ``seen_max - window end`` is at
+    least ``d``; the margin does not depend on ``d``, so every delay is one
+    conditional count of the same aggregation.  Returns ``(delay_seconds,
+    events, dropped, dropped_share)``.
+    """
+    timed = events.where(F.col(ts).isNotNull()).withColumn("slot", time_slot(arrival, slot_seconds))
+    seen = slot_event_time_max(timed, "slot", ts)
+    margin = F.unix_micros("seen_max") - F.unix_micros(F.window(ts, duration).end)
+    margins = timed.join(seen, "slot").select(margin.alias("margin"))
+    counts = margins.agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.count_if(F.col("margin") >= d * 1_000_000).alias(f"d{d}") for d in delays_seconds],
+    )
+    rows = F.array(
+        *[F.struct(F.lit(d).cast("int").alias("delay_seconds"), F.col(f"d{d}").alias("dropped")) for d in delays_seconds]
+    )
+    out = counts.select("events", F.inline(rows))
+    return out.select(
+        "delay_seconds",
+        F.col("events").cast("long").alias("events"),
+        F.col("dropped").cast("long").alias("dropped"),
+        F.when(F.col("events") > 0, F.col("dropped") / F.col("events")).alias("dropped_share"),
     )
 
 

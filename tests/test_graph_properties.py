@@ -107,3 +107,17 @@ def test_quantiles_within_rank_tolerance(spark, medium_dir):
 
 def test_data_root_is_configured():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_graph_value_object(spark, small_dir):
+    from mercato.operators.graph import InteractionGraph
+    from mercato.sources.tables import interactions
+
+    g = InteractionGraph.from_events(interactions(spark, small_dir))
+    counts = g.counts().first()
+    assert counts.vertex_count == g.vertices.count() and counts.edge_count == g.edges.count()
+    merged = g.merge(g)
+    assert merged.vertices.count() == counts.vertex_count
+    with_degree = {(r.id, r.type): r.degree for r in g.vertices_with_degree().collect()}
+    batch = {(r.id, r.type): r.degree for r in graph_jobs.interaction_graph(spark, small_dir).collect()}
+    assert with_degree == batch

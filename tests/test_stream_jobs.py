@@ -105,3 +105,24 @@ def test_landing_window_stream_matches_plain_python(spark, small_dir):
     summary = replay_jobs.marketplace_stream_app(spark, small_dir).first()
     assert summary.window_count == len(expected)
     assert summary.counted_events == sum(counts.values())
+
+
+def test_delay_sweep_agrees_with_the_late_data(spark, medium_dir, scratch):
+    sweep = {r.delay_seconds: r for r in replay_jobs.watermark_delay_sweep(spark, medium_dir).collect()}
+    late = replay_jobs.stream_late_data(spark, medium_dir, side_table=os.path.join(scratch, "late")).count()
+    assert sweep[30].dropped == late
+    dropped = [sweep[d].dropped for d in sorted(sweep)]
+    assert dropped == sorted(dropped, reverse=True)
+
+
+def test_arrival_delay_profile_counts_every_timed_event(spark, medium_dir):
+    import numpy as np
+
+    rows = replay_jobs.arrival_delay_profile(spark, medium_dir).collect()
+    events = interactions(spark, medium_dir).where("ts IS NOT NULL")
+    assert sum(r.events for r in rows) == events.count()
+    delays = [
+        (r.arrived_at - r.ts).total_seconds() for r in events.select("arrived_at", "ts").collect()
+    ]
+    assert max(r.max_s for r in rows) == max(delays)
+    assert sum(r.later_than_30s for r in rows) == int(np.sum(np.array(delays) > 30))
