@@ -21,11 +21,27 @@ from pyspark.sql import functions as F
 from mercato.session import materialize, work_dir
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Distinct undirected links ``(a, b)`` with ``a < b``; self-links dropped."""
+def _dictionary(ids: DataFrame, path: str) -> DataFrame:
+    """Distinct ids with order-preserving BIGINT codes, written as a table.
+
+    ``orderBy`` range-partitions the ids and ``monotonically_increasing_id``
+    grows with the partition index and the row position, so codes follow the
+    ids' code-point order: the smallest code of a component is its smallest
+    id.  Long codes let every later step use hash aggregation and compact
+    shuffles instead of sorting strings.
+    """
+    ordered = ids.distinct().orderBy("id")
+    return materialize(ordered.select("id", F.monotonically_increasing_id().alias("code")), path)
+
+
+def _encoded_links(edges: DataFrame, codes: DataFrame) -> DataFrame:
+    """Distinct undirected links ``(a, b)`` of codes with ``a < b``; self-links dropped."""
+    src = codes.select(F.col("id").alias("src"), F.col("code").alias("s"))
+    dst = codes.select(F.col("id").alias("dst"), F.col("code").alias("d"))
+    pairs = edges.select("src", "dst").join(src, "src").join(dst, "dst")
     return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        pairs.where(F.col("s") != F.col("d"))
+        .select(F.least("s", "d").alias("a"), F.greatest("s", "d").alias("b"))
         .distinct()
     )
 
@@ -67,10 +83,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """Component of every node: ``(id, component, component_size)``.
 
     ``nodes`` has an ``id`` column (duplicates allowed); ``edges`` has ``src``
-    and ``dst``.  ``component`` is the smallest id of the component.
+    and ``dst``, both ids of ``nodes``.  ``component`` is the smallest id of
+    the component.
     """
     root = work_dir(nodes.sparkSession, "connected_components")
-    links = materialize(_undirected(edges), f"{root}/round=0")
+    ids = nodes.select("id").where(F.col("id").isNotNull())
+    codes = _dictionary(ids, f"{root}/codes")
+    links = materialize(_encoded_links(edges, codes), f"{root}/round=0")
     for i in range(1, max_rounds + 1):
         stepped = materialize(_small_star(_large_star(links)), f"{root}/round={i}")
         if _same(stepped, links):
@@ -80,10 +99,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every link joins a component's centre (a) to a member (b).
-    member_of = links.select(F.col("b").alias("id"), F.col("a").alias("component"))
-    ids = nodes.select("id").where(F.col("id").isNotNull()).distinct()
-    labelled = ids.join(member_of, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component")
+    member_of = links.select(F.col("b").alias("code"), F.col("a").alias("centre"))
+    labelled = codes.join(member_of, "code", "left").select(
+        "id", F.coalesce("centre", "code").alias("centre")
+    )
+    sizes = labelled.groupBy("centre").agg(F.count(F.lit(1)).alias("component_size"))
+    names = codes.select(F.col("code").alias("centre"), F.col("id").alias("component"))
+    return labelled.join(sizes, "centre").join(names, "centre").select(
+        "id", "component", "component_size"
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("id", "component", "component_size")
