@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import snapshots
 from mercato.schema import TRIGGER_INTERVAL
+from mercato.session import use_rocksdb_state
 from mercato.sources.deltas import GraphDeltaStore
 from mercato.sources.json_events import decode_event_lines, stream_landing_files
 from mercato.sources.window_store import WindowMetricsStore
@@ -60,6 +61,7 @@ def start(
     interval: str = TRIGGER_INTERVAL,
 ):
     """Start both queries on one streaming source of landing files."""
+    use_rocksdb_state(spark)
     events = decoded_events(source)
     graph_q = start_graph_query(
         events, folders.graph_store, folders.graph_checkpoint, bounded, interval, name=None
