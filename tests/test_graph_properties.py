@@ -121,3 +121,22 @@ def test_graph_value_object(spark, small_dir):
     with_degree = {(r.id, r.type): r.degree for r in g.vertices_with_degree().collect()}
     batch = {(r.id, r.type): r.degree for r in graph_jobs.interaction_graph(spark, small_dir).collect()}
     assert with_degree == batch
+
+
+def test_isolated_vertices_get_degree_zero(spark):
+    from mercato.operators.elements import node_elements
+    from mercato.operators.graph import degrees_of_elements, edges_as_elements, vertices_as_elements
+
+    # a placeholder graph: three vertices, one like
+    vertices = spark.createDataFrame(
+        [("usr_init", "User_Init", "user"), ("sel_init", "Boutique_Init", "seller"), ("prod_init", "Article_Init", "product")],
+        "id string, label string, type string",
+    )
+    edges = spark.createDataFrame([("usr_init", "prod_init", "AIME")], "src string, dst string, action string")
+    graph = degrees_of_elements(vertices_as_elements(vertices).unionByName(edges_as_elements(edges)))
+    nodes = {r.id: (r.label, r.size, r.classes) for r in node_elements(graph).collect()}
+    assert nodes == {
+        "usr_init": ("User_Init (Deg: 1)", 48, "user"),
+        "sel_init": ("Boutique_Init (Deg: 0)", 45, "seller"),
+        "prod_init": ("Article_Init (Deg: 1)", 48, "product"),
+    }

@@ -137,3 +137,42 @@ def test_delta_store_compaction_keeps_every_committed_row(spark, scratch):
     after = snapshots.snapshot_vertices_with_degree(store.deltas(), store.commits()).collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     assert store.compacted().count() == 22
+
+
+# Watermark boundaries: one file per batch; the 30-second cutoff lags one batch.
+BOUNDARY = [
+    (0, "15:01:00", "usr_1", True),
+    (1, "15:01:05", "usr_2", True),
+    (2, "15:00:29", "usr_3", False),  # its window [15:00:20, 15:00:30) ends at the cutoff
+    (2, "15:00:30", "usr_4", True),
+    (3, "15:00:31", "usr_5", True),   # older than the cutoff 15:00:35, but its window ends after it
+]
+
+
+def _land_boundary(folder):
+    import json
+
+    from tests.landing import BASE_MTIME, golden_event, land
+
+    for b in range(4):
+        lines = [
+            json.dumps(golden_event(t, u, "prod_1", "sel_1", "AIME")) for bb, t, u, _ in BOUNDARY if bb == b
+        ]
+        land(folder, f"feed-00/b{b}.json", "\n".join(lines), BASE_MTIME + 10 * b)
+
+
+def test_watermark_boundaries_replay(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land_boundary(landing)
+    decoded = decode_event_lines(read_landing_files(spark, landing), keep=("modified_at",))
+    rows = watermark.classify_late(decoded, arrival="modified_at").collect()
+    assert {r.user_id: not r.dropped for r in rows} == {u: kept for _, _, u, kept in BOUNDARY}
+
+
+def test_watermark_boundaries_stream(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land_boundary(landing)
+    q = start_window_query(_events(spark, landing), f"{scratch}/win", f"{scratch}/ckpt/win", bounded=True)
+    await_all([q], timeout_s=300)
+    docs = {r.window_start[11:]: r.total_actions for r in WindowMetricsStore(spark, f"{scratch}/win").documents().collect()}
+    assert docs == {"15:01:00": 2, "15:00:30": 2}
