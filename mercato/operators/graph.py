@@ -352,8 +352,8 @@ class InteractionGraph:
         return vertex_degrees(self.edges)
 
     def vertices_with_degree(self) -> DataFrame:
-        """``(id, label, type, degree)``; vertices without edges get 0."""
-        return degrees_of_elements(self.elements())
+        """``(id, label, type, degree)``: vertices joined to their degrees; 0 without edges."""
+        return attach_degrees(self.vertices, self.degrees())
 
     def counts(self) -> DataFrame:
         """One row: ``vertex_count, edge_count``."""

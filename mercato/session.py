@@ -28,16 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` writes into the shared folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-    return sc.getCheckpointDir()
-
-
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job under the shared checkpoint folder.
 

@@ -181,14 +181,3 @@ def _require_folder(spark: SparkSession, root: str) -> None:
         spark.read.format("binaryFile").option("pathGlobFilter", "_no_such_file_").load(root)
     except Exception as err:  # AnalysisException: PATH_NOT_FOUND
         raise FileNotFoundError(f"landing folder does not exist: {root}") from err
-
-
-def read_json_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON event lines with the declared schema and no inference."""
-    return (
-        spark.read.schema(EVENT_SCHEMA)
-        .option("mode", "PERMISSIVE")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-        .json(path)
-        .withColumnRenamed("timestamp", "ts")
-    )
