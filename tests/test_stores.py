@@ -63,3 +63,25 @@ def test_published_versions_replace_each_other(spark, small_dir, scratch):
     assert store.publish(merged) == 2
     assert normalised(store.elements().collect()) == normalised(merged.collect())
     assert len([n for n in os.listdir(scratch) if n.startswith("v") and n != "versions"]) == 2
+
+
+def test_compaction_starts_a_new_generation(spark, small_dir, scratch):
+    store = GraphDeltaStore(spark, scratch)
+    events = interactions(spark, small_dir)
+    parts = [events.where(f"user_id < 'usr_{n}'") for n in (12, 15, 2)]
+    store.write_batch(graph_elements(parts[0]), 0)
+    store.commit(0)
+    store.write_batch(graph_elements(parts[1]), 1)
+    store.commit(1)
+    assert store.compact() == 1 and store.generation() == 1
+    store.write_batch(graph_elements(parts[2]), 2)
+    store.commit(2)
+    assert sorted(os.listdir(os.path.join(scratch, "deltas"))) == ["gen=0", "gen=1"]
+    got = snapshots.snapshot_vertices_with_degree(store.deltas(), store.commits()).drop("snapshot_batch_id")
+    from mercato.operators.graph import interaction_graph
+
+    expected = interaction_graph(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    assert normalised(got.collect()) == normalised(expected.collect())
+    assert store.compact() == 2 and store.generation() == 2
+    again = snapshots.snapshot_vertices_with_degree(store.deltas(), store.commits()).drop("snapshot_batch_id")
+    assert normalised(again.collect()) == normalised(expected.collect())
