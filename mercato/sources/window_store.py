@@ -11,9 +11,9 @@ Readers take, per window key, the document with the largest
 ``last_batch_id``, so appending is an upsert by window key and the windows a
 batch did not touch keep their documents.  A replayed batch appends the same
 rows again, which changes nothing: the current count of a (window, action)
-is the one of its largest batch id.  The rebuild reads only the touched
-days' change log (partition pruning), a volume bounded by the number of
-windows in a day rather than by the number of events.  Nothing is deleted.
+is the one of its largest batch id.  The rebuild lists and reads only the
+touched days' change log, a volume bounded by the number of windows in a day
+rather than by the number of events or the age of the store.  Nothing is deleted.
 Any write error propagates, so a streaming batch fails and is retried from
 its checkpoint instead of being lost.
 """
@@ -29,6 +29,9 @@ from mercato.functions import utc_date
 from mercato.operators.windows import fold_change_log
 from mercato.schema import WINDOW_UPDATES_SCHEMA
 
+CHANGELOG_SCHEMA = T.StructType(
+    list(WINDOW_UPDATES_SCHEMA.fields) + [T.StructField("window_date", T.DateType())]
+)
 DOCUMENTS_SCHEMA = (
     "window_key string, window_start string, window_end string, actions string, "
     "total_actions bigint, last_batch_id bigint, window_date date"
@@ -73,23 +76,31 @@ class WindowMetricsStore:
         )
 
     def changelog(self) -> DataFrame:
-        schema = T.StructType(
-            list(WINDOW_UPDATES_SCHEMA.fields) + [T.StructField("window_date", T.DateType())]
-        )
         try:
-            return self.spark.read.schema(schema).parquet(self.changelog_path)
+            return self.spark.read.schema(CHANGELOG_SCHEMA).parquet(self.changelog_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], CHANGELOG_SCHEMA)
+
+    def _changelog_days(self, days: list) -> DataFrame:
+        """The change log of the given UTC days; only their folders are listed."""
+        paths = [f"{self.changelog_path}/window_date={d.isoformat()}" for d in days]
+        return (
+            self.spark.read.schema(CHANGELOG_SCHEMA)
+            .option("basePath", self.changelog_path)
+            .parquet(*paths)
+        )
 
     def refresh_documents(self, windows: DataFrame) -> None:
-        """Rebuild and append the documents of the given windows (a ``window`` column)."""
+        """Rebuild and append the documents of the given windows (a ``window`` column).
+
+        The days touched are a handful of dates (a batch's events span a few
+        days at most), read on the driver to list only those days' folders.
+        """
         touched = windows.select("window", utc_date("window.start").alias("window_date")).distinct()
-        days = touched.select("window_date").distinct()
-        log = (
-            self.changelog()
-            .join(days, "window_date", "left_semi")
-            .join(touched, ["window_date", "window"], "left_semi")
-        )
+        days = sorted(r.window_date for r in touched.select("window_date").distinct().collect())
+        if not days:
+            return
+        log = self._changelog_days(days).join(touched, ["window_date", "window"], "left_semi")
         docs = fold_change_log(log.drop("window_date")).withColumn(
             "window_date", F.to_date("window_start")
         )
