@@ -176,3 +176,23 @@ def test_watermark_boundaries_stream(spark, scratch):
     await_all([q], timeout_s=300)
     docs = {r.window_start[11:]: r.total_actions for r in WindowMetricsStore(spark, f"{scratch}/win").documents().collect()}
     assert docs == {"15:01:00": 2, "15:00:30": 2}
+
+
+def test_a_failing_query_stops_the_other(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land_golden(landing)
+    events = _events(spark, landing)
+    healthy = start_graph_query(events, f"{scratch}/graph", f"{scratch}/ckpt/graph", bounded=False, interval="1 second")
+
+    def broken(batch, batch_id):
+        raise ValueError("sink unavailable")
+
+    failing = (
+        events.writeStream.foreachBatch(broken)
+        .option("checkpointLocation", f"{scratch}/ckpt/broken")
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    with pytest.raises(RuntimeError, match="streaming query failed"):
+        await_all([healthy, failing], timeout_s=120)
+    assert not healthy.isActive and not failing.isActive
