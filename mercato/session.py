@@ -18,8 +18,6 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises if none is set."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: name a folder shared by all executors "
