@@ -7,7 +7,8 @@ import os
 
 BASE_MTIME = 1_781_708_400  # 2026-06-17T15:00:00Z, the day of the golden stream
 
-# The golden stream: nine events on one day, one landing file per micro-batch.
+# The golden stream, made up for the tests: nine events on one day, one landing
+# file per micro-batch.
 # Columns: batch, time, user, product, seller, action.
 GOLDEN = [
     (0, "15:00:01", "usr_1001", "prod_2001", "sel_101", "AIME"),

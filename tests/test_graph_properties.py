@@ -58,6 +58,7 @@ def test_components_on_stored_events(spark, medium_dir):
     assert {r.id: (r.component, r.component_size) for r in got} == expected
 
 
+# made-up ids for the test, with case, white space and a bare number
 ids = st.sampled_from(["u1", "u2", "U1", "u1 ", "7", "p1", "p2", "s1", "s2", None])
 actions = st.sampled_from(["AIME", "VOUT", "ACHAT", "aime", None])
 events = st.lists(st.tuples(ids, ids, ids, actions), max_size=25)
@@ -127,7 +128,7 @@ def test_isolated_vertices_get_degree_zero(spark):
     from mercato.operators.elements import node_elements
     from mercato.operators.graph import degrees_of_elements, edges_as_elements, vertices_as_elements
 
-    # a placeholder graph: three vertices, one like
+    # a placeholder graph made up for the test: three vertices, one like
     vertices = spark.createDataFrame(
         [("usr_init", "User_Init", "user"), ("sel_init", "Boutique_Init", "seller"), ("prod_init", "Article_Init", "product")],
         "id string, label string, type string",

@@ -139,7 +139,8 @@ def test_delta_store_compaction_keeps_every_committed_row(spark, scratch):
     assert store.compacted().count() == 22
 
 
-# Watermark boundaries: one file per batch; the 30-second cutoff lags one batch.
+# Watermark boundaries, made up for the test: one file per batch; the 30-second
+# cutoff lags one batch.
 BOUNDARY = [
     (0, "15:01:00", "usr_1", True),
     (1, "15:01:05", "usr_2", True),

@@ -38,6 +38,7 @@ def test_window_action_map_matches_plain_python(spark, medium_dir):
 
 
 times = st.datetimes(min_value=dt.datetime(2026, 3, 2), max_value=dt.datetime(2026, 3, 3))
+# made-up actions for the test, including odd spellings and non-ASCII text
 actions = st.sampled_from(["AIME", "VOUT", "ACHAT", "Achat", " VOUT", "Véhicule", None])
 
 
