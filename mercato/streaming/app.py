@@ -103,3 +103,13 @@ def summary(spark: SparkSession, folders: AppFolders) -> DataFrame:
         window_count.alias("window_count"),
         counted.alias("counted_events"),
     )
+
+
+def compact_graph(spark: SparkSession, folders: AppFolders) -> int | None:
+    """Fold the graph's committed per-batch deltas into one compacted table.
+
+    Safe while the graph query runs: later batches go to the next generation,
+    and readers take the compacted table plus the last two generations.
+    Returns the last batch covered, or None when nothing is committed yet.
+    """
+    return GraphDeltaStore(spark, folders.graph_store).compact()

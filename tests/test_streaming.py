@@ -121,6 +121,8 @@ def test_app_runs_both_queries_and_resumes(spark, scratch):
     assert (row.vertex_count, row.edge_count) == (10, 12)
     assert (row.window_count, row.counted_events) == (4, 8)
     assert len(GOLDEN) == 9
+    assert app.compact_graph(spark, folders) is not None
+    assert app.summary(spark, folders).first() == row
 
 
 def test_missing_landing_folder_fails_clearly(spark, scratch):
