@@ -89,8 +89,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     root = work_dir(nodes.sparkSession, "connected_components")
     ids = nodes.select("id").where(F.col("id").isNotNull())
     codes = _dictionary(ids, f"{root}/codes")
-    links = materialize(_encoded_links(edges, codes), f"{root}/round=0")
-    for i in range(1, max_rounds + 1):
+    # The first round reads the encoded edges directly; from then on each
+    # round's links are written and compared with the previous round's.
+    links = materialize(_small_star(_large_star(_encoded_links(edges, codes))), f"{root}/round=1")
+    for i in range(2, max_rounds + 1):
         stepped = materialize(_small_star(_large_star(links)), f"{root}/round={i}")
         if _same(stepped, links):
             links = stepped
