@@ -191,10 +191,11 @@ def id_types_with_degree(events: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     """Every vertex id of the events with its set of types and its degree.
 
     Returns ``(<by...>, id, types, degree)`` from one scan of the events: the
-    distinct elements, then one aggregation per id.
+    distinct elements, then one aggregation per id.  A vertex's label is its
+    id for events, so the label is left out of the shuffled rows.
     """
-    elements = element_candidates(events, by).distinct()
-    per_id = _degree_contributions(elements, by).groupBy(*by, "vid").agg(
+    no_label = element_candidates(events, by).withColumn("label", F.lit(None).cast("string"))
+    per_id = _degree_contributions(no_label.distinct(), by).groupBy(*by, "vid").agg(
         F.collect_set("v.type").alias("types"), F.sum("e").alias("degree")
     )
     return per_id.where(F.size("types") > 0).select(
@@ -209,7 +210,9 @@ def interaction_graph(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     roles gives two rows sharing one degree.  With ``by`` columns, one
     separate graph per value of those columns.
     """
-    return degrees_of_elements(element_candidates(events, by).distinct(), by)
+    return id_types_with_degree(events, by).select(
+        *by, "id", F.col("id").alias("label"), F.explode("types").alias("type"), "degree"
+    )
 
 
 # ---------------------------------------------------------------------------
