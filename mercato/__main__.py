@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     app_cmd.add_argument("--bounded", action="store_true", help="drain the input, then stop")
     app_cmd.add_argument("--timeout", type=float, default=None, help="stop after this many seconds")
     app_cmd.add_argument("--max-files-per-trigger", type=int, default=None)
-    compact = sub.add_parser("compact", help="compact the application's graph deltas")
+    compact = sub.add_parser("compact", help="compact the application's graph deltas and window store")
     compact.add_argument("root")
     return p
 
@@ -126,7 +126,8 @@ def main(argv: list[str] | None = None) -> int:
             max_files_per_trigger=args.max_files_per_trigger,
         )
     elif args.command == "compact":
-        print(app.compact_graph(spark, app.AppFolders(args.root)))
+        folders = app.AppFolders(args.root)
+        print(app.compact_graph(spark, folders), app.compact_windows(spark, folders))
     return 0
 
 

@@ -113,3 +113,8 @@ def compact_graph(spark: SparkSession, folders: AppFolders) -> int | None:
     Returns the last batch covered, or None when nothing is committed yet.
     """
     return GraphDeltaStore(spark, folders.graph_store).compact()
+
+
+def compact_windows(spark: SparkSession, folders: AppFolders) -> int | None:
+    """Fold the window change log and documents into a new base (see ``WindowMetricsStore``)."""
+    return WindowMetricsStore(spark, folders.window_store).compact()

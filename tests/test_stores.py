@@ -85,3 +85,18 @@ def test_compaction_starts_a_new_generation(spark, small_dir, scratch):
     assert store.compact() == 2 and store.generation() == 2
     again = snapshots.snapshot_vertices_with_degree(store.deltas(), store.commits()).drop("snapshot_batch_id")
     assert normalised(again.collect()) == normalised(expected.collect())
+
+
+def test_window_store_compaction_keeps_documents(spark, small_dir, scratch):
+    updates = read_table(spark, small_dir, "window_updates")
+    last = updates.agg(F.max("batch_id")).first()[0]
+    store = WindowMetricsStore(spark, os.path.join(scratch, "compacted"))
+    store.upsert(updates.where(F.col("batch_id") <= last // 2))
+    assert store.compact() is not None
+    store.upsert(updates.where(F.col("batch_id") > last // 2))
+    assert store.compact() is not None
+    store.upsert(updates.where(F.col("batch_id") == last))
+    fresh = WindowMetricsStore(spark, os.path.join(scratch, "fresh"))
+    fresh.upsert(updates)
+    assert normalised(store.documents().collect()) == normalised(fresh.documents().collect())
+    assert sorted(os.listdir(os.path.join(scratch, "compacted", "changelog"))) == ["gen=0", "gen=1", "gen=2"]

@@ -122,6 +122,7 @@ def test_app_runs_both_queries_and_resumes(spark, scratch):
     assert (row.window_count, row.counted_events) == (4, 8)
     assert len(GOLDEN) == 9
     assert app.compact_graph(spark, folders) is not None
+    assert app.compact_windows(spark, folders) is not None
     assert app.summary(spark, folders).first() == row
 
 
