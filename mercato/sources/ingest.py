@@ -1,31 +1,37 @@
 """Loading landing files into the event table, with a quarantine for bad lines.
 
-``<root>/events``      clean decoded events, one row per good line
-``<root>/quarantine``  corrupt lines: raw text plus whatever fields decoded
+``<root>/events/landed_date=<d>/``      clean decoded events, one row per good line
+``<root>/quarantine/landed_date=<d>/``  corrupt lines: raw text plus whatever fields decoded
+``<root>/loaded/landed_date=<d>/``      one row per loaded file: file_name, modified_at
 
-A load skips files already present in either table, so loading the same file
-again adds no rows.  The decoded lines are persisted for the two writes so
-the bodies are parsed once.
+Tables are partitioned by the UTC day a file landed.  A load skips the files
+already recorded in ``loaded`` for the days it brings, so loading the same
+file again adds no rows, and the check reads only those days' records rather
+than every file ever loaded.  The decoded lines are persisted for the writes
+so the bodies are parsed once; ``loaded`` is written last, so a load that
+fails part-way is simply done again.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
+from mercato.functions import utc_date
 from mercato.schema import EVENT_COLUMNS
 from mercato.sources.json_events import decode_event_lines
 
 LOADED_COLUMNS = ("file_name", "line_no", "modified_at", *EVENT_COLUMNS)
 
 
-def _loaded_files(spark: SparkSession, *paths: str) -> DataFrame | None:
+def _loaded_on(spark: SparkSession, root: str, days: list) -> DataFrame | None:
+    """File names already loaded on the given landing days (only those folders are read)."""
     seen = None
-    for path in paths:
+    for d in days:
         try:
-            names = spark.read.parquet(path).select("file_name")
+            names = spark.read.parquet(f"{root}/loaded/landed_date={d.isoformat()}").select("file_name")
         except AnalysisException:
             continue
         seen = names if seen is None else seen.unionByName(names)
@@ -35,28 +41,48 @@ def _loaded_files(spark: SparkSession, *paths: str) -> DataFrame | None:
 def load_event_files(files: DataFrame, root: str) -> None:
     """Decode ``(file_name, modified_at, body)`` rows and append them to the tables."""
     spark = files.sparkSession
-    events_path, quarantine_path = f"{root}/events", f"{root}/quarantine"
-    seen = _loaded_files(spark, events_path, quarantine_path)
+    files = files.withColumn("landed_date", utc_date("modified_at"))
+    # The landing days of one load are a handful of dates; only their records are read.
+    days = sorted(r.landed_date for r in files.select("landed_date").distinct().collect())
+    seen = _loaded_on(spark, root, days)
     if seen is not None:
         files = files.join(seen.distinct(), "file_name", "left_anti")
-    decoded = decode_event_lines(files, keep=("modified_at",)).persist(StorageLevel.MEMORY_AND_DISK)
+    files = files.persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_event_lines(files, keep=("modified_at", "landed_date")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
-        clean = decoded.where(F.col("corrupt_record").isNull()).select(*LOADED_COLUMNS)
-        clean.write.mode("append").parquet(events_path)
+        clean = decoded.where(F.col("corrupt_record").isNull()).select(*LOADED_COLUMNS, "landed_date")
+        clean.write.mode("append").partitionBy("landed_date").parquet(f"{root}/events")
         bad = decoded.where(F.col("corrupt_record").isNotNull()).select(
-            *LOADED_COLUMNS, F.col("corrupt_record").alias("raw_line")
+            *LOADED_COLUMNS, F.col("corrupt_record").alias("raw_line"), "landed_date"
         )
-        bad.write.mode("append").parquet(quarantine_path)
+        bad.write.mode("append").partitionBy("landed_date").parquet(f"{root}/quarantine")
+        files.select("file_name", "modified_at", "landed_date").write.mode("append").partitionBy(
+            "landed_date"
+        ).parquet(f"{root}/loaded")
     finally:
         decoded.unpersist()
+        files.unpersist()
 
 
 def loaded_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every loaded line, clean or quarantined, with an ``is_corrupt`` flag."""
-    clean = spark.read.parquet(f"{root}/events").select(*LOADED_COLUMNS).withColumn(
-        "is_corrupt", F.lit(False)
-    )
-    bad = spark.read.parquet(f"{root}/quarantine").select(*LOADED_COLUMNS).withColumn(
-        "is_corrupt", F.lit(True)
-    )
-    return clean.unionByName(bad)
+
+    def read(name: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{root}/{name}").select(*LOADED_COLUMNS)
+        except AnalysisException:
+            return None
+
+    clean, bad = read("events"), read("quarantine")
+    parts = [df.withColumn("is_corrupt", F.lit(flag)) for df, flag in ((clean, False), (bad, True)) if df is not None]
+    if not parts:
+        schema = decode_event_lines(
+            spark.createDataFrame([], "file_name string, modified_at timestamp, body string"), keep=("modified_at",)
+        ).select(*LOADED_COLUMNS).schema
+        return spark.createDataFrame([], schema).withColumn("is_corrupt", F.lit(False))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
