@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     app_cmd.add_argument("--bounded", action="store_true", help="drain the input, then stop")
     app_cmd.add_argument("--timeout", type=float, default=None, help="stop after this many seconds")
     app_cmd.add_argument("--max-files-per-trigger", type=int, default=None)
+    app_cmd.add_argument("--late-events", action="store_true", help="also write dropped late events")
     compact = sub.add_parser("compact", help="compact the application's graph deltas and window store")
     compact.add_argument("root")
     return p
@@ -124,6 +125,7 @@ def main(argv: list[str] | None = None) -> int:
             bounded=args.bounded,
             timeout_s=args.timeout,
             max_files_per_trigger=args.max_files_per_trigger,
+            late_events=args.late_events,
         )
     elif args.command == "compact":
         folders = app.AppFolders(args.root)

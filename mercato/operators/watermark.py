@@ -93,6 +93,13 @@ def delay_sweep(
     )
 
 
+def tag_late(timed: DataFrame, cutoffs: DataFrame, ts: str = "ts", duration: str = WINDOW_DURATION) -> DataFrame:
+    """Join events (with ``slot``) to their slot's cutoff and flag the dropped ones."""
+    tagged = timed.join(cutoffs, "slot", "inner").withColumn("window", F.window(ts, duration))
+    dropped = F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
+    return tagged.withColumn("dropped", dropped)
+
+
 def classify_late(
     events: DataFrame,
     arrival: str = "arrived_at",
@@ -110,10 +117,7 @@ def classify_late(
     timed = events.where(F.col(ts).isNotNull()).withColumn(
         "slot", time_slot(arrival, slot_seconds)
     )
-    cutoffs = slot_cutoffs(timed, "slot", ts, delay_seconds)
-    tagged = timed.join(cutoffs, "slot", "inner").withColumn("window", F.window(ts, duration))
-    dropped = F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
-    return tagged.withColumn("dropped", dropped)
+    return tag_late(timed, slot_cutoffs(timed, "slot", ts, delay_seconds), ts, duration)
 
 
 def stream_change_log(classified: DataFrame, action: str = "action_type") -> DataFrame:

@@ -21,6 +21,7 @@ from mercato.sources.deltas import GraphDeltaStore
 from mercato.sources.json_events import decode_event_lines, stream_landing_files
 from mercato.sources.window_store import WindowMetricsStore
 from mercato.streaming.graph_stream import start_graph_query
+from mercato.streaming.late_stream import start_late_events_query
 from mercato.streaming.runner import await_all
 from mercato.streaming.window_stream import start_window_query
 
@@ -47,10 +48,18 @@ class AppFolders:
     def window_checkpoint(self) -> str:
         return f"{self.root}/checkpoints/windows"
 
+    @property
+    def late_store(self) -> str:
+        return f"{self.root}/late"
+
+    @property
+    def late_checkpoint(self) -> str:
+        return f"{self.root}/checkpoints/late"
+
 
 def decoded_events(files: DataFrame) -> DataFrame:
     """Landing files ``(file_name, modified_at, body)`` -> decoded event rows."""
-    return decode_event_lines(files)
+    return decode_event_lines(files, keep=("modified_at",))
 
 
 def start(
@@ -59,8 +68,13 @@ def start(
     folders: AppFolders,
     bounded: bool = False,
     interval: str = TRIGGER_INTERVAL,
+    late_events: bool = False,
 ):
-    """Start both queries on one streaming source of landing files."""
+    """Start both queries on one streaming source of landing files.
+
+    With ``late_events``, a third query writes the events the window query's
+    watermark drops to a side table (``streaming/late_stream.py``).
+    """
     use_rocksdb_state(spark)
     events = decoded_events(source)
     graph_q = start_graph_query(
@@ -69,7 +83,12 @@ def start(
     window_q = start_window_query(
         events, folders.window_store, folders.window_checkpoint, bounded, interval, name=None
     )
-    return [graph_q, window_q]
+    queries = [graph_q, window_q]
+    if late_events:
+        queries.append(
+            start_late_events_query(events, folders.late_store, folders.late_checkpoint, bounded, interval)
+        )
+    return queries
 
 
 def run(
@@ -80,10 +99,11 @@ def run(
     timeout_s: float | None = None,
     interval: str = TRIGGER_INTERVAL,
     max_files_per_trigger: int | None = None,
+    late_events: bool = False,
 ) -> None:
     """Run the application over a landing folder until drained, stopped or failed."""
     source = stream_landing_files(spark, landing_folder, max_files_per_trigger)
-    await_all(start(spark, source, folders, bounded, interval), timeout_s)
+    await_all(start(spark, source, folders, bounded, interval, late_events), timeout_s)
 
 
 def summary(spark: SparkSession, folders: AppFolders) -> DataFrame:

@@ -113,9 +113,11 @@ def test_app_runs_both_queries_and_resumes(spark, scratch):
     landing = os.path.join(scratch, "landing")
     folders = app.AppFolders(os.path.join(scratch, "app"))
     land_golden(landing, (0, 1))
-    app.run(spark, landing, folders, bounded=True, timeout_s=300, max_files_per_trigger=1)
+    app.run(spark, landing, folders, bounded=True, timeout_s=300, max_files_per_trigger=1, late_events=True)
     land_golden(landing, (2, 3))
-    app.run(spark, landing, folders, bounded=True, timeout_s=300, max_files_per_trigger=1)
+    app.run(spark, landing, folders, bounded=True, timeout_s=300, max_files_per_trigger=1, late_events=True)
+    late = spark.read.parquet(os.path.join(folders.late_store, "late")).collect()
+    assert [r.ts.strftime("%H:%M:%S") for r in late] == ["15:00:02"]
     row = app.summary(spark, folders).first()
     # the late 15:00:02 event counts in the graph but not in the windows
     assert (row.vertex_count, row.edge_count) == (10, 12)
@@ -200,3 +202,23 @@ def test_a_failing_query_stops_the_other(spark, scratch):
     with pytest.raises(RuntimeError, match="streaming query failed"):
         await_all([healthy, failing], timeout_s=120)
     assert not healthy.isActive and not failing.isActive
+
+
+def test_live_late_events_equal_the_replay(spark, scratch):
+    from mercato.streaming.late_stream import start_late_events_query
+
+    landing = os.path.join(scratch, "landing")
+    land_golden(landing)
+    _land_boundary(os.path.join(landing, "more"))
+    events = decode_event_lines(
+        stream_landing_files(spark, landing, max_files_per_trigger=2), keep=("modified_at",)
+    )
+    q = start_late_events_query(events, f"{scratch}/late", f"{scratch}/ckpt/late", bounded=True)
+    await_all([q], timeout_s=300)
+    live = spark.read.parquet(f"{scratch}/late/late").select("file_name", "ts", "window_start", "watermark")
+    decoded = decode_event_lines(read_landing_files(spark, landing), keep=("modified_at",))
+    replay = watermark.classify_late(decoded, arrival="modified_at").where("dropped").select(
+        "file_name", "ts", F.col("window.start").alias("window_start"), "watermark"
+    )
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
+    assert live.count() >= 2
