@@ -66,7 +66,8 @@ JOBS = {
     "dirty_event_report": ingest.dirty_event_report,
     "json_event_sink": ingest.json_event_sink,
     "stream_window_counts": replay.stream_window_counts,
-    "stream_late_data": replay.stream_late_data,
+    "stream_late_data": streams.stream_late_data,
+    "replayed_late_data": replay.stream_late_data,
     "late_events_per_window": replay.late_events_per_window,
     "watermarked_window_documents": replay.watermarked_window_documents,
     "window_metrics_stream": replay.window_metrics_stream,

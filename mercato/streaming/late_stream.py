@@ -38,15 +38,16 @@ def start_late_events_query(
     bounded: bool = False,
     interval: str = TRIGGER_INTERVAL,
     arrival: str = "modified_at",
+    file_col: str = "file_name",
     slot_seconds: int = SLOT_SECONDS,
     delay_seconds: int = WATERMARK_SECONDS,
     duration: str = WINDOW_DURATION,
 ) -> StreamingQuery:
     """Start the late-events query over decoded landing-file events.
 
-    ``events`` needs ``file_name``, the arrival column, ``ts`` and
-    ``action_type``.  Late events go to ``<root>/late`` with ``slot``,
-    ``window_start`` and the ``watermark`` that rejected them.
+    ``events`` needs the file column, the arrival column, ``ts`` and
+    ``action_type``.  Late events go to ``<root>/late`` as ``batch_id,
+    source_file, arrived_at, ts, action_type, slot, window_start, watermark``.
     """
     spark = events.sparkSession
 
@@ -70,7 +71,7 @@ def start_late_events_query(
             late = tag_late(timed, cutoffs, "ts", duration).where(F.col("dropped"))
             late.select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
-                "file_name",
+                F.col(file_col).alias("source_file"),
                 F.col(arrival).alias("arrived_at"),
                 "ts",
                 "action_type",

@@ -215,7 +215,7 @@ def test_live_late_events_equal_the_replay(spark, scratch):
     )
     q = start_late_events_query(events, f"{scratch}/late", f"{scratch}/ckpt/late", bounded=True)
     await_all([q], timeout_s=300)
-    live = spark.read.parquet(f"{scratch}/late/late").select("file_name", "ts", "window_start", "watermark")
+    live = spark.read.parquet(f"{scratch}/late/late").select("source_file", "ts", "window_start", "watermark")
     decoded = decode_event_lines(read_landing_files(spark, landing), keep=("modified_at",))
     replay = watermark.classify_late(decoded, arrival="modified_at").where("dropped").select(
         "file_name", "ts", F.col("window.start").alias("window_start"), "watermark"
