@@ -68,7 +68,7 @@ JOBS = {
     "stream_window_counts": replay.stream_window_counts,
     "stream_late_data": streams.stream_late_data,
     "replayed_late_data": replay.stream_late_data,
-    "late_events_per_window": replay.late_events_per_window,
+    "late_events_per_window": streams.late_events_per_window,
     "watermarked_window_documents": replay.watermarked_window_documents,
     "window_metrics_stream": replay.window_metrics_stream,
     "stream_graph_growth": replay.stream_graph_growth,
