@@ -34,14 +34,21 @@ def event_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "event_files")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is a folder of part files rather than one file."""
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    return not (len(listed) == 1 and listed[0].path.rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]))
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a stored table as a stream source, with its declared schema.
 
-    A file source watches a folder, so the folder is watched with a filter on
-    the table's file name; files added later under that name are read once.
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as a single file is watched through its parent folder with a
+    filter on the file name.  Files added later are read once.
     """
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(base_dir)
-    )
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -126,3 +126,10 @@ def test_arrival_delay_profile_counts_every_timed_event(spark, medium_dir):
     ]
     assert max(r.max_s for r in rows) == max(delays)
     assert sum(r.later_than_30s for r in rows) == int(np.sum(np.array(delays) > 30))
+
+
+def test_stream_over_a_table_stored_as_a_folder(spark, small_dir, scratch):
+    tables = os.path.join(scratch, "tables")
+    interactions(spark, small_dir).repartition(3).write.parquet(os.path.join(tables, "interactions.parquet"))
+    got = stream_jobs.stream_degrees(spark, tables, root=os.path.join(scratch, "run")).collect()
+    assert normalised(got) == normalised(graph_jobs.vertex_degrees(spark, small_dir).collect())
