@@ -71,8 +71,10 @@ JOBS = {
     "late_events_per_window": streams.late_events_per_window,
     "watermarked_window_documents": replay.watermarked_window_documents,
     "window_metrics_stream": replay.window_metrics_stream,
-    "stream_graph_growth": replay.stream_graph_growth,
-    "graph_deltas_by_batch": replay.graph_deltas_by_batch,
+    "stream_graph_growth": streams.stream_graph_growth,
+    "graph_deltas_by_batch": streams.graph_deltas_by_batch,
+    "replayed_graph_deltas_by_batch": replay.graph_deltas_by_batch,
+    "replayed_graph_growth": replay.stream_graph_growth,
     "marketplace_stream_app": replay.marketplace_stream_app,
     "watermark_delay_sweep": replay.watermark_delay_sweep,
     "arrival_delay_profile": replay.arrival_delay_profile,

@@ -222,3 +222,20 @@ def test_live_late_events_equal_the_replay(spark, scratch):
     )
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
     assert live.count() >= 2
+
+
+def test_additions_stream_records_first_slots_whatever_the_split(spark, scratch):
+    from mercato.plans.replay import _first_slots
+    from mercato.streaming.graph_stream import start_additions_query
+
+    landing = os.path.join(scratch, "landing")
+    land_golden(landing)
+    events = decode_event_lines(stream_landing_files(spark, landing, max_files_per_trigger=1), keep=("modified_at",))
+    q = start_additions_query(events, f"{scratch}/adds", f"{scratch}/ckpt/adds", bounded=True, arrival="modified_at")
+    await_all([q], timeout_s=300)
+    live = spark.read.parquet(f"{scratch}/adds/additions").where("kind != 'slot'").drop("batch_id")
+    decoded = decode_event_lines(read_landing_files(spark, landing), keep=("modified_at",))
+    replay = _first_slots(decoded, "modified_at")
+    assert sorted(map(tuple, live.select(*replay.columns).collect())) == sorted(map(tuple, replay.collect()))
+    slots = spark.read.parquet(f"{scratch}/adds/additions").where("kind = 'slot'").count()
+    assert slots == 4
