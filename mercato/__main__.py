@@ -107,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen command; returns the exit code."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name in sorted(JOBS):

@@ -22,6 +22,7 @@ JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -53,6 +54,7 @@ def time_slot(ts: Column | str, seconds: int) -> Column:
 
 
 def slot_start(slot: Column | str, seconds: int) -> Column:
+    """Start time of a ``seconds``-long epoch-aligned slot."""
     return F.timestamp_micros(col_of(slot) * F.lit(seconds * 1_000_000))
 
 

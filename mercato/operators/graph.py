@@ -41,14 +41,17 @@ def role_vertices(events: DataFrame, id_col: str, vertex_type: str) -> DataFrame
 
 
 def user_vertices(events: DataFrame) -> DataFrame:
+    """Distinct non-null users as vertices of type ``user``."""
     return role_vertices(events, "user_id", USER)
 
 
 def product_vertices(events: DataFrame) -> DataFrame:
+    """Distinct non-null products as vertices of type ``product``."""
     return role_vertices(events, "product_id", PRODUCT)
 
 
 def seller_vertices(events: DataFrame) -> DataFrame:
+    """Distinct non-null sellers as vertices of type ``seller``."""
     return role_vertices(events, "seller_id", SELLER)
 
 
@@ -288,10 +291,12 @@ def edges_as_elements(edges: DataFrame) -> DataFrame:
 
 
 def element_vertices(elements: DataFrame) -> DataFrame:
+    """The vertex rows of an element table as ``(id, label, type)``."""
     return elements.where(F.col("kind") == VERTEX).select("id", "label", "type")
 
 
 def element_edges(elements: DataFrame) -> DataFrame:
+    """The edge rows of an element table as ``(src, dst, action)``."""
     return elements.where(F.col("kind") == EDGE).select("src", "dst", "action")
 
 
@@ -341,13 +346,16 @@ class InteractionGraph:
 
     @classmethod
     def from_events(cls, events: DataFrame) -> "InteractionGraph":
+        """The graph of stored or streamed events."""
         return cls(graph_vertices(events), graph_edges(events))
 
     @classmethod
     def from_elements(cls, elements: DataFrame) -> "InteractionGraph":
+        """The graph held by a distinct element table."""
         return cls(element_vertices(elements), element_edges(elements))
 
     def elements(self) -> DataFrame:
+        """Vertices and edges as one element table."""
         return vertices_as_elements(self.vertices).unionByName(edges_as_elements(self.edges))
 
     def degrees(self) -> DataFrame:

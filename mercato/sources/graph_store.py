@@ -35,6 +35,8 @@ VERSIONS_SCHEMA = "version long, folder string, published_at timestamp"
 
 
 class GraphStore:
+    """Versioned vertex and edge tables under one root folder (see the module notes)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -49,6 +51,7 @@ class GraphStore:
         return self._versions().orderBy(F.col("version").desc()).first()
 
     def current_version(self) -> int | None:
+        """Number of the newest published version, or None before the first."""
         row = self._current()
         return None if row is None else row.version
 
@@ -76,7 +79,9 @@ class GraphStore:
         )
 
     def vertices(self) -> DataFrame:
+        """Vertices of the current version."""
         return element_vertices(self.elements())
 
     def edges(self) -> DataFrame:
+        """Edges of the current version."""
         return element_edges(self.elements())

@@ -65,6 +65,8 @@ COMPACTIONS_SCHEMA = "upto long, gen long, compacted_at timestamp"
 
 
 class WindowMetricsStore:
+    """Change log and window documents under one root folder (see the module notes)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
