@@ -239,3 +239,17 @@ def test_additions_stream_records_first_slots_whatever_the_split(spark, scratch)
     assert sorted(map(tuple, live.select(*replay.columns).collect())) == sorted(map(tuple, replay.collect()))
     slots = spark.read.parquet(f"{scratch}/adds/additions").where("kind = 'slot'").count()
     assert slots == 4
+
+
+def test_window_stream_equals_batch_when_nothing_is_late(spark, scratch):
+    from mercato.operators.windows import window_metrics
+
+    landing = os.path.join(scratch, "landing")
+    land_golden(landing, (0, 1, 2))
+    q = start_window_query(_events(spark, landing), f"{scratch}/win", f"{scratch}/ckpt/win", bounded=True)
+    await_all([q], timeout_s=300)
+    live = WindowMetricsStore(spark, f"{scratch}/win").documents().select(
+        "window_start", "window_end", "actions", "total_actions"
+    )
+    batch = window_metrics(decode_event_lines(read_landing_files(spark, landing)))
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, batch.collect()))
