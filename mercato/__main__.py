@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     app_cmd.add_argument("root", help="folder for the application's outputs and checkpoints")
     app_cmd.add_argument("--bounded", action="store_true", help="drain the input, then stop")
     app_cmd.add_argument("--timeout", type=float, default=None, help="stop after this many seconds")
-    app_cmd.add_argument("--max-files-per-trigger", type=int, default=None)
+    app_cmd.add_argument("--max-files-per-trigger", type=int, default=10_000)
     app_cmd.add_argument("--late-events", action="store_true", help="also write dropped late events")
     compact = sub.add_parser("compact", help="compact the application's graph deltas and window store")
     compact.add_argument("root")

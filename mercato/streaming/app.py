@@ -26,6 +26,10 @@ from mercato.streaming.runner import await_all
 from mercato.streaming.window_stream import start_window_query
 
 
+# Landing files per micro-batch when the caller names no limit.
+MAX_FILES_PER_TRIGGER = 10_000
+
+
 @dataclass(frozen=True)
 class AppFolders:
     """Where the application keeps its outputs and checkpoints."""
@@ -98,10 +102,15 @@ def run(
     bounded: bool = False,
     timeout_s: float | None = None,
     interval: str = TRIGGER_INTERVAL,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     late_events: bool = False,
 ) -> None:
-    """Run the application over a landing folder until drained, stopped or failed."""
+    """Run the application over a landing folder until drained, stopped or failed.
+
+    A micro-batch takes at most ``max_files_per_trigger`` landing files, so a
+    backlog (after downtime, or a first run over history) is worked through
+    in bounded batches instead of one batch holding everything.
+    """
     source = stream_landing_files(spark, landing_folder, max_files_per_trigger)
     await_all(start(spark, source, folders, bounded, interval, late_events), timeout_s)
 
