@@ -13,8 +13,8 @@ log it emits, from stored events in one batch job: a per-slot maximum, a
 running maximum over slots, and an equi-join of events to their slot's
 cutoff.  The slot table has one row per arrival slot, so its size is bounded
 by the time span covered (8,640 rows a day at 10 seconds) and not by the
-number of events; the running maximum over it is the only step that runs in
-a single task.
+number of events; its running maximum is computed per day of slots in
+parallel (``mercato.operators.running``).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import time_slot
+from mercato.operators.running import max_at_least_before
 from mercato.schema import SLOT_SECONDS, WATERMARK_SECONDS, WINDOW_DURATION
 
 
@@ -37,8 +38,8 @@ def slot_event_time_max(events: DataFrame, slot_col: str = "slot", ts: str = "ts
         .groupBy(slot_col)
         .agg(F.max(ts).alias("slot_max"))
     )
-    upto_two_before = Window.orderBy(slot_col).rangeBetween(Window.unboundedPreceding, -2)
-    return per_slot.select(slot_col, F.max("slot_max").over(upto_two_before).alias("seen_max"))
+    seen = max_at_least_before(per_slot, slot_col, "slot_max", gap=2)
+    return seen.select(slot_col, F.col("slot_max_before").alias("seen_max"))
 
 
 def slot_cutoffs(
