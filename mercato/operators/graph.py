@@ -195,15 +195,19 @@ def id_types_with_degree(events: DataFrame, by: tuple[str, ...] = ()) -> DataFra
 
     Returns ``(<by...>, id, types, degree)`` from one scan of the events: the
     distinct elements, then one aggregation per id.  A vertex's label is its
-    id for events, so the label is left out of the shuffled rows.
+    id for events, so the label is left out of the shuffled rows; the types
+    are the three roles, so each is a boolean maximum and the aggregation
+    stays a code-generated hash aggregation.
     """
     no_label = element_candidates(events, by).withColumn("label", F.lit(None).cast("string"))
+    roles = (USER, PRODUCT, SELLER)
     per_id = _degree_contributions(no_label.distinct(), by).groupBy(*by, "vid").agg(
-        F.collect_set("v.type").alias("types"), F.sum("e").alias("degree")
-    )
-    return per_id.where(F.size("types") > 0).select(
-        *by, F.col("vid").alias("id"), "types", F.col("degree").cast("long").alias("degree")
+        *[F.max(F.col("v.type") == t).alias(f"is_{t}") for t in roles], F.sum("e").alias("degree")
     )
+    types = F.array_compact(F.array(*[F.when(F.col(f"is_{t}"), F.lit(t)) for t in roles]))
+    return per_id.select(
+        *by, F.col("vid").alias("id"), types.alias("types"), F.col("degree").cast("long").alias("degree")
+    ).where(F.size("types") > 0)
 
 
 def interaction_graph(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
