@@ -8,8 +8,9 @@ Tables are partitioned by the UTC day a file landed.  A load skips the files
 already recorded in ``loaded`` for the days it brings, so loading the same
 file again adds no rows, and the check reads only those days' records rather
 than every file ever loaded.  The decoded lines are persisted for the writes
-so the bodies are parsed once; ``loaded`` is written last, so a load that
-fails part-way is simply done again.
+so the bodies are parsed once (the bodies themselves are not cached);
+``loaded`` is written last, so a load that fails part-way is simply done
+again.
 """
 
 from __future__ import annotations
@@ -47,7 +48,6 @@ def load_event_files(files: DataFrame, root: str) -> None:
     seen = _loaded_on(spark, root, days)
     if seen is not None:
         files = files.join(seen.distinct(), "file_name", "left_anti")
-    files = files.persist(StorageLevel.MEMORY_AND_DISK)
     decoded = decode_event_lines(files, keep=("modified_at", "landed_date")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -63,7 +63,6 @@ def load_event_files(files: DataFrame, root: str) -> None:
         ).parquet(f"{root}/loaded")
     finally:
         decoded.unpersist()
-        files.unpersist()
 
 
 def loaded_lines(spark: SparkSession, root: str) -> DataFrame:
