@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_dedup, line_dedup, packing, quality, simhash, template_leaks, token_files, toxicity, url_filter
+from mercato.llm import exact_dedup, line_dedup, packing, quality, simhash, substring_dedup, template_leaks, token_files, toxicity, url_filter
 from mercato.session import work_dir
 from mercato.sources.tables import table_path
 
@@ -115,3 +115,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, as it is or with other values."""
     return template_leaks.benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs elsewhere; gives what each document keeps."""
+    cleaned = substring_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256")
+    )

@@ -182,17 +182,16 @@ class Items:
         if share < LEAST_SHARE:
             return None
         # Slots: every value of the item must stand for one value in the text.
-        stands: dict[tuple[str, str], Counter[str]] = defaultdict(Counter)
+        stands: dict[tuple[str, str], dict[int, str]] = defaultdict(dict)
         slots = {_hash(NUMBER): NUMBER, _hash(UNIT): UNIT, _hash(NAME): NAME}
         for place, at, _ in pairs[span[0] : span[1] + 1]:
-            for k in range(WINDOW):
-                if (kind := slots.get(int(item.words[at + k]))) is not None:
-                    stands[kind, item.values[at + k]][values[template.at[place + k]]] += 1
-        total = sum(sum(c.values()) for c in stands.values())
-        agree = sum(c.most_common(1)[0][1] for c in stands.values())
-        if agree < LEAST_SHARE * total:
+            for k in range(at, at + WINDOW):
+                if (kind := slots.get(int(item.words[k]))) is not None:
+                    stands[kind, item.values[k]][k] = values[template.at[place + k - at]]
+        repeated = [Counter(x.values()) for x in stands.values() if len(x) > 1]
+        if sum(max(c.values()) for c in repeated) < LEAST_SHARE * sum(c.total() for c in repeated):
             return None
-        changed = any(c.most_common(1)[0][0] != value for (_, value), c in stands.items())
+        changed = any(set(x.values()) != {value} for (_, value), x in stands.items())
         return share, int(pairs[span[0]][0]), int(pairs[span[1]][0]) + WINDOW - 1, changed
 
 
