@@ -1,7 +1,6 @@
 """Column expressions: captions, sizes, UTC text, window keys and slots."""
 
 from mercato.functions.columns import (
-    ISO_SECONDS,
     JSON_WITH_NULLS,
     action_key,
     floor_div,
@@ -16,7 +15,6 @@ from mercato.functions.columns import (
 )
 
 __all__ = [
-    "ISO_SECONDS",
     "JSON_WITH_NULLS",
     "action_key",
     "floor_div",

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from mercato.schema import NODE_BASE_SIZE, NODE_SIZE_STEP
 
-ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 ISO_MICROS_OFFSET = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Text of an ISO-8601 date-time with an optional fraction and an offset.
@@ -26,14 +25,16 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """Shift an instant so that formatting it in the session zone prints UTC."""
-    return F.to_utc_timestamp(col_of(ts), F.current_timezone())
+def utc_text(ts: Column | str) -> Column:
+    """An instant as UTC text such as ``2026-03-29T02:30:00``.
 
-
-def utc_text(ts: Column | str, fmt: str = ISO_SECONDS) -> Column:
-    """Format an instant as UTC text, whatever the session time zone."""
-    return F.date_format(utc_wall_clock(ts), fmt)
+    Built from the instant's own number, since formatting goes through the
+    session zone, whose clock skips or repeats an hour twice a year.
+    """
+    second = F.pmod(floor_div(F.unix_micros(col_of(ts)), 1_000_000), F.lit(86_400))
+    parts = [floor_div(second, 3600), F.pmod(floor_div(second, 60), F.lit(60)), F.pmod(second, F.lit(60))]
+    clock = F.concat_ws(":", *(F.lpad(p.cast("string"), 2, "0") for p in parts))
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), clock)
 
 
 def utc_date(ts: Column | str) -> Column:

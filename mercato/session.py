@@ -1,13 +1,14 @@
 """Session helpers: the shared checkpoint folder and per-run work folders.
 
 Jobs that cut lineage, keep streaming state or write intermediate tables use
-the folder the cluster names in ``spark.checkpoint.dir``.  The library never
-picks a machine-local folder on its own: a caller without that setting must
-provide one (tests set a temporary folder when it is unset).
+the folder the cluster names in ``spark.checkpoint.dir``.  Only where that is
+unset and Spark runs in one local process is a temporary folder taken.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is set."""
+    """The shared checkpoint folder of the session; on a cluster it must be set."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.conf.get("spark.master", "")):
+        root = tempfile.mkdtemp(prefix="mercato-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: name a folder shared by all executors "

@@ -3,18 +3,23 @@
 ``<root>/events/landed_date=<d>/``      clean decoded events, one row per good line
 ``<root>/quarantine/landed_date=<d>/``  corrupt lines: raw text plus whatever fields decoded
 ``<root>/loaded/landed_date=<d>/``      one row per loaded file: file_name, modified_at
+``<root>/loads/``                       one row per finished load: load_id
 
 Tables are partitioned by the UTC day a file landed.  A load skips the files
 already recorded in ``loaded`` for the days it brings, so loading the same
 file again adds no rows, and the check reads only those days' records rather
 than every file ever loaded.  The decoded lines are persisted for the writes
-so the bodies are parsed once (the bodies themselves are not cached);
-``loaded`` is written last, so a load that fails part-way is simply done
-again.
+so the bodies are parsed once (the bodies themselves are not cached).
+
+Every row carries the id of its load, and that id is recorded last.  Readers
+take recorded loads only, so a load that fails part-way has no effect and is
+simply done again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +32,18 @@ from mercato.sources.json_events import decode_event_lines
 LOADED_COLUMNS = ("file_name", "line_no", "modified_at", *EVENT_COLUMNS)
 
 
+def _recorded(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """The rows that finished loads wrote."""
+    return rows.join(spark.read.schema("load_id string").parquet(f"{root}/loads"), "load_id", "left_semi")
+
+
 def _loaded_on(spark: SparkSession, root: str, days: list) -> DataFrame | None:
     """File names already loaded on the given landing days (only those folders are read)."""
     seen = None
     for d in days:
         try:
-            names = spark.read.parquet(f"{root}/loaded/landed_date={d.isoformat()}").select("file_name")
+            day = spark.read.parquet(f"{root}/loaded/landed_date={d.isoformat()}")
+            names = _recorded(spark, root, day).select("file_name")
         except AnalysisException:
             continue
         seen = names if seen is None else seen.unionByName(names)
@@ -42,6 +53,7 @@ def _loaded_on(spark: SparkSession, root: str, days: list) -> DataFrame | None:
 def load_event_files(files: DataFrame, root: str) -> None:
     """Decode ``(file_name, modified_at, body)`` rows and append them to the tables."""
     spark = files.sparkSession
+    load_id = uuid.uuid4().hex
     files = files.withColumn("landed_date", utc_date("modified_at"))
     # The landing days of one load are a handful of dates; only their records are read.
     days = sorted(r.landed_date for r in files.select("landed_date").distinct().collect())
@@ -52,15 +64,15 @@ def load_event_files(files: DataFrame, root: str) -> None:
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        clean = decoded.where(F.col("corrupt_record").isNull()).select(*LOADED_COLUMNS, "landed_date")
+        clean = decoded.where(F.col("corrupt_record").isNull()).select(*LOADED_COLUMNS, "landed_date", F.lit(load_id).alias("load_id"))
         clean.write.mode("append").partitionBy("landed_date").parquet(f"{root}/events")
         bad = decoded.where(F.col("corrupt_record").isNotNull()).select(
-            *LOADED_COLUMNS, F.col("corrupt_record").alias("raw_line"), "landed_date"
+            *LOADED_COLUMNS, F.col("corrupt_record").alias("raw_line"), "landed_date", F.lit(load_id).alias("load_id")
         )
         bad.write.mode("append").partitionBy("landed_date").parquet(f"{root}/quarantine")
-        files.select("file_name", "modified_at", "landed_date").write.mode("append").partitionBy(
-            "landed_date"
-        ).parquet(f"{root}/loaded")
+        names = files.select("file_name", "modified_at", "landed_date", F.lit(load_id).alias("load_id"))
+        names.write.mode("append").partitionBy("landed_date").parquet(f"{root}/loaded")
+        spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("append").parquet(f"{root}/loads")
     finally:
         decoded.unpersist()
 
@@ -70,7 +82,7 @@ def loaded_lines(spark: SparkSession, root: str) -> DataFrame:
 
     def read(name: str) -> DataFrame | None:
         try:
-            return spark.read.parquet(f"{root}/{name}").select(*LOADED_COLUMNS)
+            return _recorded(spark, root, spark.read.parquet(f"{root}/{name}")).select(*LOADED_COLUMNS)
         except AnalysisException:
             return None
 

@@ -13,45 +13,26 @@ A landing file holds JSON objects, one per line.  Decoding rules:
   wrongly typed field or an unparseable timestamp is null and marks the line
   corrupt while the other fields keep their values.
 
-Decoding is Spark's own JSON parser (``from_json`` in permissive mode) plus
-built-in checks, so it runs in the JVM on every executor.
+A line is parsed once, in an array, as a ``VARIANT``: it must be exactly one
+object, and each field's own type says whether it fits.  An object
+that names a key twice is not accepted.  All of it is built-in functions, so it
+runs in the JVM on every executor.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mercato.functions.columns import ISO_DATETIME_PATTERN
-from mercato.schema import EVENT_COLUMNS, EVENT_SCHEMA
-
-CORRUPT = "_corrupt_record"
-
-# Schema of a line as written: the event time is read as its text first so
-# that only ISO-8601 date-times with an offset are accepted.
-WIRE_SCHEMA = T.StructType(
-    [
-        T.StructField(f.name, T.StringType() if f.name == "timestamp" else f.dataType)
-        for f in EVENT_SCHEMA.fields
-    ]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+from mercato.schema import EVENT_COLUMNS
 
 TEXT_FIELDS = EVENT_COLUMNS[1:-1]
-
-
-def _non_string_value(field: str) -> str:
-    """A key of the line (not inside a string) followed by a number, boolean,
-    object or array rather than a JSON string or null."""
-    return r'(?<!\\)"' + field + r'"\s*:\s*[-0-9tf{\[]'
-
-
-_ANY_NON_STRING = r'(?<!\\)"(' + "|".join(TEXT_FIELDS) + r')"\s*:\s*[-0-9tf{\[]'
+NUMBER_TYPES = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 
 def body_lines(files: DataFrame, body: str = "body") -> DataFrame:
@@ -78,25 +59,34 @@ def decode_line(line: Column) -> dict[str, Column]:
     Returns the eight fields (``ts`` for the event time) and ``corrupt_record``
     (null for a good record, else the raw line).
     """
-    rec = F.from_json(line, WIRE_SCHEMA, _JSON_OPTIONS)
-    raw_ts = rec["timestamp"]
-    ts_shape_ok = raw_ts.rlike(ISO_DATETIME_PATTERN)
-    ts = F.when(ts_shape_ok, raw_ts.try_cast("timestamp"))
-    bad_ts = raw_ts.isNotNull() & ts.isNull()
-    price = rec["price"]
-    # JSON numbers are finite; NaN or infinity can only come from a string.
-    bad_price = price.isNotNull() & (F.isnan(price) | (F.abs(price) == float("inf")))
-    # Spark keeps any JSON value of a string field as its text; a value that
-    # is not a string is a wrongly typed field.  The per-field checks only run
-    # on the rare lines the combined pattern matches.
-    any_bad_text = line.rlike(_ANY_NON_STRING)
-    bad_text = {name: any_bad_text & line.rlike(_non_string_value(name)) for name in TEXT_FIELDS}
-    corrupt = rec[CORRUPT].isNotNull() | bad_ts | bad_price | any_bad_text
-    fields = {"ts": ts}
+    # The parser stops at the end of the first array, so the line's own hash
+    # follows it there: it is found only if the line is one value and no more.
+    end = F.xxhash64(line)
+    parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), end.cast("string"), F.lit("]")))
+
+    def kind(path: str) -> Column:
+        """Type of the value at a path; null when there is none."""
+        return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+    def typed(name: str, pattern: str, type_: str) -> tuple[Column, Column]:
+        """A field's value if its type fits, and whether it has another type."""
+        found = F.coalesce(kind(f"$[0].{name}"), F.lit("VOID"))
+        value = F.when(is_object & found.rlike(pattern), F.try_variant_get(parsed, f"$[0].{name}", type_))
+        return value, (found != "VOID") & value.isNull()
+
+    whole = F.try_variant_get(parsed, "$[1]", "long") == end
+    is_object = F.coalesce(kind("$[0]").startswith("OBJECT") & whole, F.lit(False))
+    fields, faults = {}, [~is_object]
+    written, _ = typed("timestamp", "^STRING", "string")
+    fields["ts"] = F.when(written.rlike(ISO_DATETIME_PATTERN), written.try_cast("timestamp"))
+    faults.append((F.coalesce(kind("$[0].timestamp"), F.lit("VOID")) != "VOID") & fields["ts"].isNull())
     for name in TEXT_FIELDS:
-        fields[name] = F.when(~bad_text[name], rec[name])
-    fields["price"] = F.when(~bad_price, price)
-    fields["corrupt_record"] = F.when(corrupt, line)
+        fields[name], fault = typed(name, "^STRING", "string")
+        faults.append(fault)
+    price, fault = typed("price", NUMBER_TYPES, "double")
+    fields["price"] = F.when(F.abs(price) < float("inf"), price)
+    faults += [fault, price.isNotNull() & fields["price"].isNull()]
+    fields["corrupt_record"] = F.when(reduce(or_, faults), line)
     return fields
 
 

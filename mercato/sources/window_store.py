@@ -108,9 +108,21 @@ class WindowMetricsStore:
         return out
 
     # -- writing -----------------------------------------------------------
+    def _append(self, rows: DataFrame, kind: str) -> None:
+        """Append rows by day to the current generation.
+
+        Readers list the last two generations, so rows are written again if
+        compactions finished meanwhile; repeats change nothing.  The rebalance
+        keeps a day's rows together but splits a large day over tasks.
+        """
+        dealt = rows.hint("rebalance", "window_date")
+        gen = None
+        while gen != (current := self._state()[0]):
+            gen = current
+            dealt.write.mode("append").partitionBy("window_date").parquet(f"{self.root}/{kind}/gen={gen}")
+
     def write_changes(self, changes: DataFrame) -> None:
         """Append change rows ``batch_id, window, action_type, count``."""
-        gen, _ = self._state()
         dated = changes.select(
             F.col("batch_id").cast("long"),
             "window",
@@ -118,12 +130,7 @@ class WindowMetricsStore:
             F.col("count").cast("long"),
             utc_date("window.start").alias("window_date"),
         )
-        (
-            dated.repartition("window_date")
-            .write.mode("append")
-            .partitionBy("window_date")
-            .parquet(f"{self.root}/changelog/gen={gen}")
-        )
+        self._append(dated, "changelog")
 
     def refresh_documents(self, windows: DataFrame) -> None:
         """Rebuild and append the documents of the given windows (a ``window`` column).
@@ -141,13 +148,7 @@ class WindowMetricsStore:
         docs = fold_change_log(log.drop("window_date")).withColumn(
             "window_date", F.to_date("window_start")
         )
-        gen, _ = self._state()
-        (
-            docs.repartition("window_date")
-            .write.mode("append")
-            .partitionBy("window_date")
-            .parquet(f"{self.root}/documents/gen={gen}")
-        )
+        self._append(docs, "documents")
 
     def upsert(self, changes: DataFrame) -> None:
         """Record change rows and refresh the documents of the windows they touch."""
@@ -184,7 +185,9 @@ class WindowMetricsStore:
         upto = log.agg(F.max("batch_id")).first()[0]
         if upto is None:
             return None
-        gen, _ = self._state()
+        gen, done = self._state()
+        if done is not None and done >= upto:
+            return done
         base = f"{self.root}/base/upto={int(upto)}"
         current = current_window_counts(log.where(F.col("batch_id") <= upto)).select(
             "batch_id",

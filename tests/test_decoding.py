@@ -11,7 +11,7 @@ import pytest
 
 from mercato.operators.quality import dirty_event_report
 from mercato.plans import ingest as ingest_jobs
-from mercato.schema import KNOWN_ACTIONS
+from mercato.schema import EVENT_COLUMNS, KNOWN_ACTIONS
 from mercato.sources.json_events import decode_event_lines
 from tests.helpers import normalised
 
@@ -157,3 +157,21 @@ def test_dirty_report_counts_every_kind(spark):
     assert set(report) == {
         "corrupt", "no_timestamp", "no_user", "no_product", "no_seller", "no_action", "other_action", "empty_file"
     }
+
+
+@pytest.mark.parametrize(
+    "line",
+    ['{"user_id": "u1"} garbage', '{"user_id": "u1"}{"user_id": "u2"}', '{"user_id": "u1"}, {"user_id": "u2"}',
+     "{'user_id': 'u1'}", '{"user_id": "u1", "price": NaN}', '["u1"]', '"u1"', "null", '{"user_id": "u1"', "{}], [{}"],
+)
+def test_a_line_that_is_not_one_object_is_corrupt_with_no_field(spark, line):
+    """The lines are corrupted on purpose."""
+    row = decode_event_lines(spark.createDataFrame([("f", line)], "file_name string, body string")).first()
+    assert row.corrupt_record == line
+    assert all(row[c] is None for c in EVENT_COLUMNS)
+
+
+def test_nested_keys_are_not_fields(spark):
+    line = '{"extra": {"user_id": 5, "price": "x"}, "user_id": "u1", "price": 2, "timestamp": "2026-03-02T00:00:00Z"}'
+    row = decode_event_lines(spark.createDataFrame([("f", line)], "file_name string, body string")).first()
+    assert (row.user_id, row.price, row.corrupt_record) == ("u1", 2.0, None)

@@ -128,16 +128,17 @@ def test_isolated_vertices_get_degree_zero(spark):
     from mercato.operators.elements import node_elements
     from mercato.operators.graph import degrees_of_elements, edges_as_elements, vertices_as_elements
 
-    # a placeholder graph made up for the test: three vertices, one like
+    # made up for the test: two buyers want one lamp, nobody wants the chair
     vertices = spark.createDataFrame(
-        [("usr_init", "User_Init", "user"), ("sel_init", "Boutique_Init", "seller"), ("prod_init", "Article_Init", "product")],
+        [("ana", "Ana", "user"), ("ben", "Ben", "user"), ("lamp", "Desk lamp", "product"), ("chair", "Chair", "product")],
         "id string, label string, type string",
     )
-    edges = spark.createDataFrame([("usr_init", "prod_init", "AIME")], "src string, dst string, action string")
+    edges = spark.createDataFrame([("ana", "lamp", "VOUT"), ("ben", "lamp", "VOUT")], "src string, dst string, action string")
     graph = degrees_of_elements(vertices_as_elements(vertices).unionByName(edges_as_elements(edges)))
     nodes = {r.id: (r.label, r.size, r.classes) for r in node_elements(graph).collect()}
     assert nodes == {
-        "usr_init": ("User_Init (Deg: 1)", 48, "user"),
-        "sel_init": ("Boutique_Init (Deg: 0)", 45, "seller"),
-        "prod_init": ("Article_Init (Deg: 1)", 48, "product"),
+        "ana": ("Ana (Deg: 1)", 48, "user"),
+        "ben": ("Ben (Deg: 1)", 48, "user"),
+        "lamp": ("Desk lamp (Deg: 2)", 51, "product"),
+        "chair": ("Chair (Deg: 0)", 45, "product"),
     }

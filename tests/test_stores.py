@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
+from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from mercato.operators import snapshots
 from mercato.operators.graph import graph_elements
 from mercato.plans import graph as graph_jobs
+from mercato.sources import ingest
 from mercato.sources.deltas import GraphDeltaStore
 from mercato.sources.graph_store import GraphStore
 from mercato.sources.tables import interactions, read_table
@@ -100,3 +105,45 @@ def test_window_store_compaction_keeps_documents(spark, small_dir, scratch):
     fresh.upsert(updates)
     assert normalised(store.documents().collect()) == normalised(fresh.documents().collect())
     assert sorted(os.listdir(os.path.join(scratch, "compacted", "changelog"))) == ["gen=0", "gen=1", "gen=2"]
+
+
+def test_compacting_twice_during_a_slow_batch_loses_nothing(spark, scratch, small_dir):
+    parts = graph_elements(interactions(spark, small_dir)).randomSplit([1.0] * 4, seed=1)
+    writer, keeper = GraphDeltaStore(spark, scratch), GraphDeltaStore(spark, scratch)
+    writer.write_batch(parts[0], 0)
+    writer.commit(0)
+    writer.write_batch(parts[3], 3)  # written now, committed after two compactions
+    for batch_id in (1, 2):
+        keeper.write_batch(parts[batch_id], batch_id)
+        keeper.commit(batch_id)
+        assert keeper.compact() == batch_id
+        assert keeper.compact() == batch_id  # nothing new: nothing is written again
+    writer.commit(3)
+    assert keeper.deltas().count() == sum(p.count() for p in parts)
+
+
+def test_a_load_that_fails_part_way_is_loaded_once(spark, scratch, monkeypatch):
+    files = spark.sql("select 'a.json' file_name, timestamp '2026-03-02 00:00:00' modified_at, '{}\\nbad' body")
+    write = DataFrameWriter.parquet
+    for k, failing in enumerate(("events", "quarantine", "loaded", "loads")):
+        root = f"{scratch}/{k}"
+
+        def fail(self, path, *args, failing=failing, **kwargs):
+            if path.endswith(failing):
+                raise OSError("disk full")
+            return write(self, path, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", fail)
+        with pytest.raises(OSError):
+            ingest.load_event_files(files, root)
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        for _ in range(2):
+            ingest.load_event_files(files, root)
+        assert ingest.loaded_lines(spark, root).count() == 2
+
+
+def test_exported_files_list_nodes_before_edges(spark, scratch, medium_dir):
+    rows = graph_jobs.graph_snapshot(spark, medium_dir, f"{scratch}/export")
+    files = sorted(Path(f"{scratch}/export/elements").glob("*/part-*"))
+    kinds = ["source" in json.loads(line)["data"] for f in files for line in f.read_text(encoding="utf-8").splitlines()]
+    assert kinds == sorted(kinds) and len(kinds) == rows.count()
