@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from mercato.plans import graph, ingest, replay, snapshots, streams, windows
+from mercato.plans import graph, ingest, market, replay, snapshots, streams, windows
 
 # Job name -> function of (spark, tables_dir) returning the result DataFrame.
 JOBS = {
@@ -82,6 +82,12 @@ JOBS = {
     "stream_degrees": streams.stream_degrees,
     "interaction_graph_stream": streams.interaction_graph_stream,
     "json_stream_source": streams.json_stream_source,
+    "app_graph_elements": streams.app_graph_elements,
+    "graph_snapshot_diff": snapshots.graph_snapshot_diff,
+    "seller_daily_sales": market.seller_daily_sales,
+    "purchase_funnel": market.purchase_funnel,
+    "trending_products": market.trending_products,
+    "user_sessions": market.user_sessions,
 }
 
 
@@ -101,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     app_cmd.add_argument("--timeout", type=float, default=None, help="stop after this many seconds")
     app_cmd.add_argument("--max-files-per-trigger", type=int, default=10_000)
     app_cmd.add_argument("--late-events", action="store_true", help="also write dropped late events")
+    elements = sub.add_parser("graph", help="write the application's current graph as display rows")
+    elements.add_argument("root")
+    elements.add_argument("output", help="folder to write JSON lines to (must not exist)")
     compact = sub.add_parser("compact", help="compact the application's graph deltas and window store")
     compact.add_argument("root")
     return p
@@ -131,6 +140,8 @@ def main(argv: list[str] | None = None) -> int:
             max_files_per_trigger=args.max_files_per_trigger,
             late_events=args.late_events,
         )
+    elif args.command == "graph":
+        app.graph_elements(spark, app.AppFolders(args.root)).write.mode("errorifexists").json(args.output)
     elif args.command == "compact":
         folders = app.AppFolders(args.root)
         print(app.compact_graph(spark, folders), app.compact_windows(spark, folders))

@@ -46,22 +46,26 @@ def _encoded_links(edges: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the node's smallest neighbour."""
+def _large_star(links: DataFrame, path: str) -> DataFrame:
+    """Link every neighbour larger than a node to the node's smallest neighbour.
+
+    The smallest neighbours are written as a table at ``path``: Spark splits a
+    hot key of a join, such as a component's centre, only between plain scans.
+    """
     both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         links.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(smallest, "u")
+    out = both.where(F.col("v") > F.col("u")).join(materialize(smallest, path), "u")
     return out.select(
         F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")
     ).where(F.col("a") != F.col("b")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
+def _small_star(links: DataFrame, path: str) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them (written at ``path``)."""
     down = links.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = materialize(down.groupBy("u").agg(F.min("v").alias("m")), path)
     moved = down.join(smallest, "u").select(F.col("v").alias("x"), "m")
     centre = smallest.select(F.col("u").alias("x"), "m")
     out = moved.unionByName(centre)
@@ -89,11 +93,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     root = work_dir(nodes.sparkSession, "connected_components")
     ids = nodes.select("id").where(F.col("id").isNotNull())
     codes = _dictionary(ids, f"{root}/codes")
-    # The first round reads the encoded edges directly; from then on each
-    # round's links are written and compared with the previous round's.
-    links = materialize(_small_star(_large_star(_encoded_links(edges, codes))), f"{root}/round=1")
+    # Each round's links are written and compared with the previous round's.
+
+    def step(links: DataFrame, i: int) -> DataFrame:
+        large = _large_star(links, f"{root}/large={i}")
+        return materialize(_small_star(large, f"{root}/small={i}"), f"{root}/round={i}")
+
+    links = step(materialize(_encoded_links(edges, codes), f"{root}/round=0"), 1)
     for i in range(2, max_rounds + 1):
-        stepped = materialize(_small_star(_large_star(links)), f"{root}/round={i}")
+        stepped = step(links, i)
         if _same(stepped, links):
             links = stepped
             break
@@ -107,6 +115,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     )
     sizes = labelled.groupBy("centre").agg(F.count(F.lit(1)).alias("component_size"))
     names = codes.select(F.col("code").alias("centre"), F.col("id").alias("component"))
-    return labelled.join(sizes, "centre").join(names, "centre").select(
+    named = materialize(sizes.join(names, "centre"), f"{root}/named")
+    return materialize(labelled, f"{root}/labelled").join(named, "centre").select(
         "id", "component", "component_size"
     )

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from mercato.functions import time_slot
 from mercato.operators.running import max_at_least_before
 from mercato.schema import SLOT_SECONDS, WATERMARK_SECONDS, WINDOW_DURATION
+from mercato.session import materialize, work_dir
 
 
 def slot_event_time_max(events: DataFrame, slot_col: str = "slot", ts: str = "ts") -> DataFrame:
@@ -38,6 +39,9 @@ def slot_event_time_max(events: DataFrame, slot_col: str = "slot", ts: str = "ts
         .groupBy(slot_col)
         .agg(F.max(ts).alias("slot_max"))
     )
+    # Written once: the running maximum reads it several times, and Spark then
+    # sees how small it is when it joins the events.
+    per_slot = materialize(per_slot, f"{work_dir(events.sparkSession, 'watermark')}/slots")
     seen = max_at_least_before(per_slot, slot_col, "slot_max", gap=2)
     return seen.select(slot_col, F.col("slot_max_before").alias("seen_max"))
 

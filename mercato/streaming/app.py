@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import snapshots
+from mercato.operators.elements import with_snapshot_counts
 from mercato.schema import TRIGGER_INTERVAL
 from mercato.session import use_rocksdb_state
 from mercato.sources.deltas import GraphDeltaStore
@@ -134,11 +135,20 @@ def summary(spark: SparkSession, folders: AppFolders) -> DataFrame:
     )
 
 
+def graph_elements(spark: SparkSession, folders: AppFolders) -> DataFrame:
+    """The stored graph of all committed batches as display rows with both counts.
+
+    Can be read while the application runs; a batch shows whole or not at all.
+    """
+    store = GraphDeltaStore(spark, folders.graph_store)
+    return with_snapshot_counts(snapshots.snapshot_elements(store.deltas(), store.commits()))
+
+
 def compact_graph(spark: SparkSession, folders: AppFolders) -> int | None:
     """Fold the graph's committed per-batch deltas into one compacted table.
 
     Safe while the graph query runs: later batches go to the next generation,
-    and readers take the compacted table plus the last two generations.
+    and readers take the compacted table plus the batches committed after it.
     Returns the last batch covered, or None when nothing is committed yet.
     """
     return GraphDeltaStore(spark, folders.graph_store).compact()
