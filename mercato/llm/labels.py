@@ -19,12 +19,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     ``usable`` says which rows of ``labels`` may be learned from.  The sample
     takes rows in the order of a hash of their id, so it is spread evenly and
     is the same on every run.  Of equal texts one is taken; null labels and
-    null texts are left out.  ``fold`` is a hash of the text for cross-fitting.
+    null texts are left out.  ``most`` also bounds what is broadcast: an id and
+    a label a row.  ``fold`` is a hash of the text for cross-fitting.
     """
     known = labels.where(usable & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     chosen = known.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(most)
-    texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").alias("id"), "text").join(chosen, "id")
+    texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id")
     return texts.withColumn("fold", F.xxhash64("text")).dropDuplicates(["fold"]).select("text", "label", "fold")
 
 
