@@ -56,10 +56,18 @@ def slot_cutoffs(
 
     ``watermark`` is null while no event time exists in slots ``<= slot - 2``.
     """
-    seen = slot_event_time_max(events, slot_col, ts)
-    return seen.select(
-        slot_col, (F.col("seen_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark")
-    )
+    return _less_delay(slot_event_time_max(events, slot_col, ts), slot_col, delay_seconds)
+
+
+def cutoffs_of_maxima(maxima: DataFrame, slot_col: str = "slot", delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """The same from a small table with one row per slot and its largest event time, ``slot_max``."""
+    seen = max_at_least_before(maxima, slot_col, "slot_max", gap=2)
+    return _less_delay(seen.withColumnRenamed("slot_max_before", "seen_max"), slot_col, delay_seconds)
+
+
+def _less_delay(seen: DataFrame, slot_col: str, delay_seconds: int) -> DataFrame:
+    cutoff = F.col("seen_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    return seen.select(slot_col, cutoff.alias("watermark"))
 
 
 def delay_sweep(

@@ -145,9 +145,11 @@ class WindowMetricsStore:
         log = self._sources("changelog", CHANGELOG_SCHEMA, days).join(
             touched, ["window_date", "window"], "left_semi"
         )
-        docs = fold_change_log(log.drop("window_date")).withColumn(
-            "window_date", F.to_date("window_start")
-        )
+        self.write_documents(log.drop("window_date"))
+
+    def write_documents(self, counts: DataFrame) -> None:
+        """Append the documents of windows whose counts are all in ``counts`` (rows of a change log)."""
+        docs = fold_change_log(counts).withColumn("window_date", F.to_date("window_start"))
         self._append(docs, "documents")
 
     def upsert(self, changes: DataFrame) -> None:

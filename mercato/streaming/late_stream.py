@@ -1,34 +1,21 @@
 """A live side table of the events the window query's watermark drops.
 
-Structured Streaming drops late rows inside its stateful operator and has no
-side output for them, so this stateless companion query applies the same
-rule to the same landing files: an event that arrived in slot ``k`` (its
-file's landing time, 10-second slots) is late when its window ends at or
-before ``M - delay``, ``M`` being the largest event time of slots ``<= k - 2``.
-
-Each micro-batch appends the largest event time of every arrival slot it
-holds to a small table (one row per slot and batch, bounded by time), derives
-the cutoffs of its own slots from that table, and appends its late events to
-the side table under its batch id.  Because the slot maxima of earlier
-batches and of the batch itself are both in the table, the rows do not
-depend on how the files are split into batches, provided files are read in
-landing order.
+The window query leaves late events out.  This companion query applies the
+same rule (``mercato.streaming.slots``) to the same landing files and appends
+the late events to the side table under its batch id.  The rows do not depend
+on how the files are split into batches.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mercato.functions import time_slot
-from mercato.operators.watermark import slot_cutoffs, tag_late
 from mercato.schema import SLOT_SECONDS, TRIGGER_INTERVAL, WATERMARK_SECONDS, WINDOW_DURATION
 from mercato.streaming.runner import trigger_options
-
-SLOT_MAX_SCHEMA = "slot long, slot_max timestamp, batch_id long"
+from mercato.streaming.slots import LateRule
 
 
 def start_late_events_query(
@@ -49,26 +36,12 @@ def start_late_events_query(
     ``action_type``.  Late events go to ``<root>/late`` as ``batch_id,
     source_file, arrived_at, ts, action_type, slot, window_start, watermark``.
     """
-    spark = events.sparkSession
+    rule = LateRule(events.sparkSession, f"{root}/state", arrival, slot_seconds, delay_seconds, duration)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        timed = (
-            batch.where(F.col("ts").isNotNull())
-            .withColumn("slot", time_slot(arrival, slot_seconds))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        timed = batch.where(F.col("ts").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if timed.isEmpty():
-                return
-            timed.groupBy("slot").agg(F.max("ts").alias("slot_max")).withColumn(
-                "batch_id", F.lit(batch_id).cast("long")
-            ).write.mode("append").parquet(f"{root}/slot_max")
-            try:
-                seen = spark.read.schema(SLOT_MAX_SCHEMA).parquet(f"{root}/slot_max")
-            except AnalysisException:
-                return
-            cutoffs = slot_cutoffs(seen.select("slot", F.col("slot_max").alias("ts")), "slot", "ts", delay_seconds)
-            late = tag_late(timed, cutoffs, "ts", duration).where(F.col("dropped"))
+            late = rule.tag(timed, batch_id).where("dropped")
             late.select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
                 F.col(file_col).alias("source_file"),

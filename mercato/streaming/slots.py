@@ -1,0 +1,86 @@
+"""Which events of a micro-batch come too late, however the input is split.
+
+Structured Streaming moves its own watermark once per micro-batch, so the
+number of files in a batch would decide which events are dropped.  Here an
+event's arrival slot decides (``mercato.operators.watermark``): in slot ``k``
+it is late when its window ends at or before ``M - delay``, ``M`` being the
+largest event time of slots ``<= k - 2``.
+
+What a batch has to know of earlier ones is small: the largest event time of
+the newest three slots, the oldest of which stands for all before it.  Files
+are read in landing order; an event that lands behind the newest slot seen
+counts as part of that slot.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mercato.functions import time_slot
+from mercato.operators.watermark import cutoffs_of_maxima, tag_late
+from mercato.schema import SLOT_SECONDS, WATERMARK_SECONDS, WINDOW_DURATION
+
+
+@dataclass(frozen=True)
+class BatchState:
+    """One small table per micro-batch, holding what the next batch needs.
+
+    Each batch reads the table of the one before by its path, so nothing is
+    listed however long the stream runs.  A batch that is tried again writes
+    the same rows again; readers must not mind repeats.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: str
+
+    def after(self, batch_id: int) -> DataFrame:
+        """The rows kept by a batch; none before the first."""
+        if batch_id < 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={batch_id}")
+
+    def keep(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/batch={batch_id}")
+
+
+class LateRule:
+    """Tells the late events of each micro-batch, in batch order."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        arrival: str,
+        slot_seconds: int = SLOT_SECONDS,
+        delay_seconds: int = WATERMARK_SECONDS,
+        duration: str = WINDOW_DURATION,
+    ):
+        self.state = BatchState(spark, root, "slot long, slot_max timestamp")
+        self.arrival, self.slot_seconds = arrival, slot_seconds
+        self.delay_seconds, self.duration = delay_seconds, duration
+
+    def _maxima(self, batch_id: int) -> DataFrame:
+        return self.state.after(batch_id).groupBy("slot").agg(F.max("slot_max").alias("slot_max"))
+
+    def tag(self, timed: DataFrame, batch_id: int) -> DataFrame:
+        """Events with a time in ``ts``, with ``slot``, ``window``, ``watermark`` and ``dropped`` added."""
+        before = self._maxima(batch_id - 1)
+        newest = before.agg(F.max("slot")).first()[0]
+        slot = F.greatest(time_slot(self.arrival, self.slot_seconds), F.lit(newest).cast("long"))
+        slotted = timed.withColumn("slot", slot)
+        recent = before.select(F.greatest("slot", F.lit(newest).cast("long") - 2).alias("slot"), "slot_max")
+        maxima = slotted.select("slot", F.col("ts").alias("slot_max")).unionByName(recent)
+        self.state.keep(maxima.groupBy("slot").agg(F.max("slot_max").alias("slot_max")), batch_id)
+        return tag_late(slotted, cutoffs_of_maxima(self._maxima(batch_id), "slot", self.delay_seconds), "ts", self.duration)
+
+    def closed_until(self, batch_id: int) -> int | None:
+        """Windows ending by then (in epoch microseconds) take no event of later batches."""
+        maxima = self._maxima(batch_id)
+        newest = maxima.agg(F.max("slot")).first()[0]
+        settled = maxima.where(F.col("slot") <= F.lit(newest).cast("long") - 2)
+        seen = settled.agg(F.unix_micros(F.max("slot_max"))).first()[0]
+        return None if seen is None else seen - self.delay_seconds * 1_000_000

@@ -1,37 +1,47 @@
-"""Watermarked window counts kept by a stream and published as documents.
+"""Window counts kept by a stream and published as documents, late events excluded.
 
-``withWatermark`` plus a windowed ``groupBy().count()`` in update mode keeps
-the running count of every open (window, action) in the state store, emits
-after each micro-batch only the counts that changed, drops events whose window
-already closed, and evicts windows once the watermark passes their end.  The
-sink stores those changes under the batch id and rebuilds the complete
-document of every window the batch touched (see ``WindowMetricsStore``), so a
-document always counts all kept events of its window, not only the last
-batch's.
+Each micro-batch adds its events to the running counts of the open windows,
+appends the counts that changed to the change log, and writes the complete
+document of every window it touched (see ``WindowMetricsStore``).  A window's
+document thus counts all its kept events, not only the last batch's.
+
+The open windows' counts lie in a small table per batch (``BatchState``).
+Windows that can take no more events are left out of the next one, so it does
+not grow with the stream.  Which events are late depends on their arrival
+slots and not on how files are split into batches (``mercato.streaming.slots``);
+the change log's batch id is the arrival slot, for the same reason.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mercato.schema import TRIGGER_INTERVAL, WATERMARK_DELAY, WINDOW_DURATION
+from mercato.schema import SLOT_SECONDS, TRIGGER_INTERVAL, WATERMARK_SECONDS, WINDOW_DURATION
 from mercato.sources.window_store import WindowMetricsStore
 from mercato.streaming.runner import trigger_options
+from mercato.streaming.slots import BatchState, LateRule
+
+COUNTS_SCHEMA = "batch_id long, window struct<start: timestamp, end: timestamp>, action_type string, count long"
+
 
+def running_counts(kept: DataFrame, open_counts: DataFrame) -> DataFrame:
+    """Running counts per slot, window and action, carried on from ``open_counts``.
 
-def window_count_updates(
-    events: DataFrame, duration: str = WINDOW_DURATION, delay: str = WATERMARK_DELAY
-) -> DataFrame:
-    """Streaming: running count per (window, action) under the watermark."""
-    return (
-        events.select("ts", "action_type")
-        .withWatermark("ts", delay)
-        .groupBy(F.window("ts", duration).alias("window"), "action_type")
-        .agg(F.count(F.lit(1)).alias("count"))
+    Returns the rows of a change log and ``changed``, false for those that
+    were only carried on.
+    """
+    added = kept.groupBy(F.col("slot").alias("batch_id"), "window", "action_type").agg(F.count(F.lit(1)).alias("count"))
+    held = open_counts.groupBy("window", "action_type").agg(F.max(F.struct("batch_id", "count")).alias("last"))
+    rows = held.select("last.batch_id", "window", "action_type", "last.count", F.lit(False).alias("changed")).unionByName(
+        added.withColumn("changed", F.lit(True))
     )
+    so_far = Window.partitionBy("window", "action_type").orderBy("batch_id", "changed").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return rows.withColumn("count", F.sum("count").over(so_far))
 
 
 def start_window_query(
@@ -40,26 +50,42 @@ def start_window_query(
     checkpoint: str,
     bounded: bool = False,
     interval: str = TRIGGER_INTERVAL,
+    arrival: str = "modified_at",
+    slot_seconds: int = SLOT_SECONDS,
+    delay_seconds: int = WATERMARK_SECONDS,
     duration: str = WINDOW_DURATION,
-    delay: str = WATERMARK_DELAY,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start the window query; its changes and documents go to a metrics store."""
-    store = WindowMetricsStore(events.sparkSession, store_root)
+    """Start the window query; its changes and documents go to a metrics store.
+
+    ``events`` needs ``ts``, ``action_type`` and the arrival column.  Events
+    without a time are not counted.
+    """
+    spark = events.sparkSession
+    store = WindowMetricsStore(spark, store_root)
+    rule = LateRule(spark, f"{store_root}/state/slots", arrival, slot_seconds, delay_seconds, duration)
+    state = BatchState(spark, f"{store_root}/state/counts", COUNTS_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        timed = batch.where(F.col("ts").isNotNull()).select("ts", "action_type", arrival).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = rule.tag(timed, batch_id).where(~F.col("dropped"))
+        counts = running_counts(kept, state.after(batch_id - 1)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if batch.isEmpty():
-                return
-            store.upsert(batch.select(F.lit(batch_id).cast("long").alias("batch_id"), "*"))
+            changes = counts.where("changed")
+            if not changes.isEmpty():
+                store.write_changes(changes)
+                touched = changes.select("window").distinct()
+                store.write_documents(counts.join(touched, "window", "left_semi"))
+            closed = F.lit(rule.closed_until(batch_id)).cast("long")
+            still_open = F.coalesce(F.unix_micros("window.end") > closed, F.lit(True))
+            last = counts.where(still_open).groupBy("window", "action_type").agg(F.max(F.struct("batch_id", "count")).alias("last"))
+            state.keep(last.select("last.batch_id", "window", "action_type", "last.count"), batch_id)
         finally:
-            batch.unpersist()
+            counts.unpersist()
+            timed.unpersist()
 
     writer = (
-        window_count_updates(events, duration, delay)
-        .writeStream.foreachBatch(publish)
-        .outputMode("update")
+        events.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(bounded, interval))
     )

@@ -6,11 +6,13 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
+
 from mercato.plans import graph as graph_jobs
 from mercato.plans import ingest as ingest_jobs
 from mercato.plans import replay as replay_jobs
 from mercato.plans import streams as stream_jobs
-from mercato.schema import EVENT_COLUMNS
+from mercato.schema import EVENT_COLUMNS, TABLE_SCHEMAS
 from mercato.sources.tables import interactions
 from tests.helpers import normalised
 from tests.test_decoding import _files, python_decode
@@ -91,7 +93,7 @@ def _python_window_stream(folder):
 
 def test_landing_window_stream_matches_plain_python(spark, small_dir):
     counts = _python_window_stream("sf0.001")
-    got = replay_jobs.window_metrics_stream(spark, small_dir).collect()
+    got = stream_jobs.window_metrics_stream(spark, small_dir).collect()
     import json
 
     docs = {r.window_start: (json.loads(r.actions), r.total_actions) for r in got}
@@ -102,11 +104,21 @@ def test_landing_window_stream_matches_plain_python(spark, small_dir):
         actions[action] = n
         expected[key] = (actions, total + n)
     assert docs == expected
-    summary = replay_jobs.marketplace_stream_app(spark, small_dir).first()
+    summary = stream_jobs.marketplace_stream_app(spark, small_dir).first()
     assert summary.window_count == len(expected)
     assert summary.counted_events == sum(counts.values())
 
 
+@pytest.mark.parametrize("name", ["interactions", "event_files"])
+def test_window_streams_of_an_empty_table_give_no_rows(spark, scratch, name):
+    spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    if name == "interactions":
+        jobs = [stream_jobs.stream_window_counts, stream_jobs.watermarked_window_documents, stream_jobs.stream_late_data]
+    else:
+        jobs = [stream_jobs.window_metrics_stream]
+    assert [job(spark, scratch).count() for job in jobs] == [0] * len(jobs)
+
+
 def test_delay_sweep_agrees_with_the_late_data(spark, medium_dir, scratch):
     sweep = {r.delay_seconds: r for r in replay_jobs.watermark_delay_sweep(spark, medium_dir).collect()}
     late = replay_jobs.stream_late_data(spark, medium_dir, side_table=os.path.join(scratch, "late")).count()

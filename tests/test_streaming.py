@@ -25,8 +25,8 @@ FINAL_DEGREES = {
 }
 
 
-def _events(spark, folder):
-    return decode_event_lines(stream_landing_files(spark, folder, max_files_per_trigger=1))
+def _events(spark, folder, max_files=1):
+    return decode_event_lines(stream_landing_files(spark, folder, max_files_per_trigger=max_files), keep=("modified_at",))
 
 
 def _run_graph(spark, folder, root):
@@ -61,10 +61,11 @@ def test_graph_stream_resumes_from_checkpoint(spark, scratch):
     assert {(r.id, r.type, r.degree) for r in batch} == {(r.id, r.type, r.degree) for r in latest}
 
 
-def test_window_stream_golden(spark, scratch):
+@pytest.mark.parametrize("max_files", [1, 2, 10_000])
+def test_window_stream_golden(spark, scratch, max_files):
     landing = os.path.join(scratch, "landing")
     land_golden(landing)
-    q = start_window_query(_events(spark, landing), f"{scratch}/win", f"{scratch}/ckpt/win", bounded=True)
+    q = start_window_query(_events(spark, landing, max_files), f"{scratch}/win", f"{scratch}/ckpt/win", bounded=True)
     await_all([q], timeout_s=300)
     store = WindowMetricsStore(spark, f"{scratch}/win")
     docs = {r.window_start: (r.actions, r.total_actions) for r in store.documents().collect()}
@@ -79,7 +80,9 @@ def test_window_stream_golden(spark, scratch):
     log = store.changelog().select(
         "batch_id", F.date_format("window.start", "HH:mm:ss").alias("w"), "action_type", "count"
     )
-    assert sorted(tuple(r) for r in log.collect()) == [
+    rows = [tuple(r) for r in log.collect()]
+    first_slot = min(slot for slot, *_ in rows)
+    assert sorted((slot - first_slot, *rest) for slot, *rest in rows) == [
         (0, "15:00:00", "ACHAT", 1), (0, "15:00:00", "AIME", 2), (0, "15:00:10", "VOUT", 1),
         (1, "15:00:00", "AIME", 3), (1, "15:01:00", "ACHAT", 1),
         (2, "15:01:00", "AIME", 1),
