@@ -4,7 +4,8 @@ Fitting counts, in labelled documents, how often each unit (a word, or the
 start of one) stands in toxic and in other documents.  Its score is the log-odds ratio
 under an informative Dirichlet prior (Monroe et al., "Fightin' Words"), which
 draws rare units to zero; only units that stand out are kept, each with its
-ratio less one standard error.
+ratio less one standard error.  A word repeated within one document tells less
+than the same count spread over many, and the error is wider for it.
 
 Scoring walks over a text once.  Units add their scores, any other word takes
 a little away, and the algorithm of Ruzzo and Tompa finds every segment whose
@@ -41,6 +42,7 @@ LEAST_DOCS = 3
 MOST_UNITS = 50_000
 STEP = -0.05  # what a word that is no unit adds
 LETTERS = re.compile(r"[^\W\d_]+")
+COUNTS = ("clean", "toxic", "clean_squares", "toxic_squares", "docs")
 
 
 class Segment(NamedTuple):
@@ -62,39 +64,47 @@ def best_segments(places: list[int], scores: list[float], step: float = STEP) ->
     ``places`` are the words that have a positive ``scores``; every other word
     counts ``step``.
     """
-    stack: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum with
+    # First, last, sum before, sum with, and the nearest entry below that starts from a lower sum.
+    stack: list[tuple[int, int, float, float, int]] = []
     total, previous = 0.0, -1
     for place, score in zip(places, scores, strict=True):
         total += step * (place - previous - 1)
         first, left, total, previous = place, total, total + score, place
-        while stack:
+        while True:
             k = len(stack) - 1
             while k >= 0 and stack[k][2] >= left:
-                k -= 1
+                k = stack[k][4]
             if k < 0 or stack[k][3] >= total:
                 break
             first, left = stack[k][0], stack[k][2]
             del stack[k:]
-        stack.append((first, place, left, total))
-    return [Segment(a, b, high - low) for a, b, low, high in stack]
+        stack.append((first, place, left, total, k))
+    return [Segment(a, b, high - low) for a, b, low, high, _ in stack]
 
 
 def _unit_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different words per unit, by label, added up over documents; ``""`` counts all words."""
-    counts: tuple[Counter, Counter, Counter] = (Counter(), Counter(), Counter())
+    """Words per unit, every occurrence, by label, added up over documents; ``""`` counts all words.
+
+    The squares of each document's counts are added up too: they are the
+    variance of the sums when a word comes in bursts.
+    """
+    counts: tuple[Counter, ...] = tuple(Counter() for _ in COUNTS)
     for batch in slices(batches):
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-            words = set(LETTERS.findall(text.lower()))
-            found = Counter(u for w in words for u in units(w))
-            found[""] = len(words)
+            words = Counter(LETTERS.findall(text.lower()))
+            found = Counter({"": words.total()})
+            for word, times in words.items():
+                for unit in units(word):
+                    found[unit] += times
             counts[label == 1].update(found)
+            counts[2 + (label == 1)].update({u: n * n for u, n in found.items()})
             if label == 1:
-                counts[2].update(found.keys())
+                counts[4].update(found.keys())
     every = [u for u in counts[0].keys() | counts[1].keys()]
     for i in range(0, len(every), 10_000):
         part = every[i : i + 10_000]
         columns = [pa.array(part), *(pa.array([c[u] for u in part], pa.int64()) for c in counts)]
-        yield pa.record_batch(columns, ["unit", "clean", "toxic", "docs"])
+        yield pa.record_batch(columns, ["unit", *COUNTS])
 
 
 class Model(NamedTuple):
@@ -131,7 +141,6 @@ def scan_texts(texts: pa.Array, model: Model) -> Iterator[tuple[list[Segment], i
     cuts = np.searchsorted(hits, words.offsets)
     for i, (a, b) in enumerate(zip(words.offsets, words.offsets[1:], strict=False)):
         own = hits[cuts[i] : cuts[i + 1]]
-        own = own[np.sort(np.unique(words.codes[own], return_index=True)[1])]  # a word counts once, as in fitting
         yield best_segments((own - a).tolist(), scores[words.codes[own]].tolist()), int(b - a)
 
 
@@ -157,8 +166,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most: int = SAMPLE_R
     """
     root = work_dir(docs.sparkSession, "toxicity")
     sample = materialize(labelled_sample(docs, labels, "toxic", usable, most), f"{root}/sample")
-    counts = sample.mapInArrow(_unit_counts, "unit string, clean long, toxic long, docs long")
-    counts = materialize(counts.groupBy("unit").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "docs"))), f"{root}/counts")
+    counts = sample.mapInArrow(_unit_counts, ", ".join(["unit string", *(f"{c} long" for c in COUNTS)]))
+    counts = materialize(counts.groupBy("unit").agg(*(F.sum(c).alias(c) for c in COUNTS)), f"{root}/counts")
     totals = counts.where("unit = ''").first()
     n0, n1 = (totals.clean, totals.toxic) if totals else (0, 0)
     if not n0 or not n1:
@@ -167,8 +176,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most: int = SAMPLE_R
     prior = (F.col("clean") + F.col("toxic")) * (PRIOR_WORDS / (n0 + n1)) + LEAST_PRIOR
     a, b = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(a / (n1 + PRIOR_WORDS - a)) - F.log(b / (n0 + PRIOR_WORDS - b))
+    spread = (F.col("toxic_squares") + prior) / (a * a) + (F.col("clean_squares") + prior) / (b * b)
     judged = counts.where((F.col("unit") != "") & (F.col("docs") >= LEAST_DOCS)).select(
-        "unit", "clean", odds.alias("odds"), F.sqrt(1 / a + 1 / b).alias("error")
+        "unit", "clean", odds.alias("odds"), F.sqrt(spread).alias("error")
     ).withColumns({"z": F.col("odds") / F.col("error"), "score": F.col("odds") - F.col("error")})
     kept = judged.where((F.col("z") >= LEAST_Z) & (F.col("score") >= LEAST_SCORE)).orderBy(F.desc("z"), "unit").limit(MOST_UNITS).collect()
     scores = {r.unit: r.score for r in kept}

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,17 @@ def test_segments_have_the_largest_sums():
         assert all(a.last < b.first for a, b in zip(found, found[1:], strict=False))
 
 
+def test_passages_of_words_that_stood_earlier_are_found():
+    # An invented text: two insults far apart, and a passage that repeats them.
+    calm = "calm " * 400
+    text = f"blockhead {calm} numskull {calm} blockhead numskull blockhead numskull {calm}"
+    model = toxicity.Model({"blockhead$": 3.0, "numskull$": 3.0}, 1.0, 0.01, 1.0, 3.0)
+    ((segments, words),) = toxicity.scan_texts(pa.array([text]), model)
+    found = [(s.first, s.last) for s in segments if model.excess(s, words) > 3]
+    assert found == [(802, 805)]
+    assert model.score(segments, words) > 0.9
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented documents: toxic ones hold an insult, poor ones repeat a word in capitals."""
