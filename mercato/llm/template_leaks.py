@@ -66,10 +66,14 @@ def template_word(raw: str) -> Word:
 
 
 class Template(NamedTuple):
-    """Hashes of a text's template words, plain and with names replaced, and the words' places in the text."""
+    """A text's template words as hashes, in each form that differs, and the words' places in the text.
 
-    plain: np.ndarray
-    named: np.ndarray
+    The forms are the plain one, one with names replaced inside sentences, and
+    one with names replaced everywhere.  The last takes any capitalised word at
+    a sentence start for a name, as nothing there tells them apart.
+    """
+
+    forms: list[np.ndarray]
     at: np.ndarray
 
 
@@ -100,7 +104,11 @@ def templates(texts: pa.Array) -> Iterator[tuple[Template, list[str]]]:
         starts = np.concatenate([[True], ends[codes[:-1]]]) if len(codes) else np.zeros(0, bool)
         named = np.where(starts, plain[codes], inner[codes])
         real = plain[codes] != 0
-        yield Template(plain[codes][real], named[real], codes[real]), values
+        forms: list[np.ndarray] = []
+        for form in (plain[codes][real], named[real], inner[codes][real]):
+            if not any((form == other).all() for other in forms):
+                forms.append(form)
+        yield Template(forms, codes[real]), values
 
 
 class Item(NamedTuple):
@@ -120,9 +128,9 @@ class Items:
         hashes, owners, places = [], [], []
         for (item_id, text) in rows:
             ((template, values),) = templates(pa.array([text], pa.string()))
-            for words in (template.plain, template.named):
+            for words in template.forms:
                 own = window_hashes(words)
-                if not len(own) or (words is template.named and (words == template.plain).all()):
+                if not len(own):
                     continue
                 hashes.append(own)
                 owners.append(np.full(len(own), len(self.items)))
@@ -139,8 +147,7 @@ class Items:
     def search(self, template: Template, values: list[str]) -> Iterator[tuple[int | None, float, int, int, bool]]:
         """Items in a text: id, share of windows, first and last word, and whether values were changed."""
         best: dict[int | None, tuple[float, int, int, bool]] = {}
-        same = (template.plain == template.named).all()
-        for words in (template.plain,) if same else (template.plain, template.named):
+        for words in template.forms:
             own = window_hashes(words)
             near = np.flatnonzero(self.seen[(own & np.uint64((1 << 20) - 1)).astype(np.int64)])
             low = np.searchsorted(self.hashes, own[near], "left")

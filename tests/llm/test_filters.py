@@ -55,6 +55,20 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert template_leaks.benchmark_leaks(table.where("false"), items).count() == 0
 
 
+def test_benchmark_items_whose_sentences_begin_with_names(spark):
+    # Invented questions; in the second, names stand at sentence starts only.
+    questions = {
+        1: "Maria bought 12 apples at the market. Maria gave 5 apples to Tom. How many apples does Maria have?",
+        2: "Maria bought 12 apples. Maria gave 5 away. Maria ate 2 more. How many apples are left in the end?",
+    }
+    changed = [(i, q.replace("Maria", "Olga").replace("12", "30")) for i, q in questions.items()]
+    mixed = [(i + 10, q.replace("Maria", "Olga", 1).replace("Maria", "Rosa", 1)) for i, q in questions.items()]
+    docs = spark.createDataFrame(changed + mixed, "doc_id long, text string")
+    items = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    found = template_leaks.benchmark_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 2, True)}
+
+
 def test_segments_have_the_largest_sums():
     rng = random.Random(8)
     for _ in range(300):
