@@ -81,6 +81,9 @@ def _hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word) | 1
 
 
+SLOTS = {_hash(kind): kind for kind in (NUMBER, UNIT, NAME)}
+
+
 def window_hashes(words: np.ndarray) -> np.ndarray:
     """One hash per window of ``WINDOW`` words."""
     out = np.zeros(max(len(words) - WINDOW + 1, 0), np.uint64)
@@ -169,37 +172,46 @@ class Items:
     def _stretch(
         self, item: Item, words: np.ndarray, pairs: list[tuple[int, int]], template: Template, values: list[str]
     ) -> tuple[float, int, int, bool] | None:
-        """The best stretch of the text, of the item's length and a fourth more, that holds enough windows."""
+        """The best stretch of the text, of the item's length and a fourth more, with enough windows and fitting values."""
         reach = len(item.words) * 5 // 4 + WINDOW
         inside: Counter[int] = Counter()
-        left, top, span = 0, 0, (0, 0)
-        hashes = {}
+        left, keys = 0, []
+        hashes: dict[bytes, int] = {}
+        spans = []
         for right, (place, at) in enumerate(pairs):
-            key = hashes.setdefault(item.words[at : at + WINDOW].tobytes(), len(hashes))
-            pairs[right] = (place, at, key)
-            inside[key] += 1
+            keys.append(hashes.setdefault(item.words[at : at + WINDOW].tobytes(), len(hashes)))
+            inside[keys[right]] += 1
             while pairs[left][0] + reach < place:
-                inside[pairs[left][2]] -= 1
-                if not inside[pairs[left][2]]:
-                    del inside[pairs[left][2]]
+                inside[keys[left]] -= 1
+                if not inside[keys[left]]:
+                    del inside[keys[left]]
                 left += 1
-            if len(inside) > top:
-                top, span = len(inside), (left, right)
-        share = top / item.windows
-        if share < LEAST_SHARE:
-            return None
-        # Slots: every value of the item must stand for one value in the text.
+            # A copy of the item may end where the next window does not go on in step.
+            after = pairs[right + 1] if right + 1 < len(pairs) else None
+            ends = after is None or (after[0] != place and after[0] - after[1] != place - at)
+            if ends and len(inside) >= LEAST_SHARE * item.windows:
+                spans.append((-len(inside), left, right + 1))
+        for count, first, last in sorted(spans):
+            if found := self._fit(item, pairs[first:last], template, values):
+                return -count / item.windows, *found
+        return None
+
+    def _fit(self, item: Item, pairs: list[tuple[int, int]], template: Template, values: list[str]) -> tuple[int, int, bool] | None:
+        """First and last word of a stretch and whether its values were changed, if every value stands for one value."""
+        # Where windows of two copies meet in a stretch, those in step with the most others count.
+        steps = Counter(place - at for place, at in pairs)
+        places: dict[int, int] = {}
         stands: dict[tuple[str, str], dict[int, str]] = defaultdict(dict)
-        slots = {_hash(NUMBER): NUMBER, _hash(UNIT): UNIT, _hash(NAME): NAME}
-        for place, at, _ in pairs[span[0] : span[1] + 1]:
+        for place, at in sorted(pairs, key=lambda pair: steps[pair[0] - pair[1]]):
+            places[at] = place
             for k in range(at, at + WINDOW):
-                if (kind := slots.get(int(item.words[k]))) is not None:
+                if (kind := SLOTS.get(int(item.words[k]))) is not None:
                     stands[kind, item.values[k]][k] = values[template.at[place + k - at]]
         repeated = [Counter(x.values()) for x in stands.values() if len(x) > 1]
         if sum(max(c.values()) for c in repeated) < LEAST_SHARE * sum(c.total() for c in repeated):
             return None
         changed = any(set(x.values()) != {value} for (_, value), x in stands.items())
-        return share, int(pairs[span[0]][0]), int(pairs[span[1]][0]) + WINDOW - 1, changed
+        return min(places.values()), max(places.values()) + WINDOW - 1, changed
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str | None]]]:

@@ -69,6 +69,19 @@ def test_benchmark_items_whose_sentences_begin_with_names(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 2, True)}
 
 
+def test_benchmark_items_are_found_after_a_text_of_the_same_template():
+    changed = QUESTION.replace("Maria", "Olga").replace("Tom", "Ivan").replace("12", "30")
+    mixed = changed.replace("that Olga", "that Petra").replace("does Olga", "does Rosa")
+    items = template_leaks.Items([(9, QUESTION)])
+    words = len(QUESTION.split())
+    for between in ("", " Some other words. " * 40):
+        start = words + len(between.split())
+        for text, first in ((f"{mixed} {between} {changed}", start), (f"{changed} {between} {mixed}", 0), (f"{mixed} {between} {mixed}", None)):
+            ((template, values),) = template_leaks.templates(pa.array([text]))
+            found = [(hit[0], hit[2], hit[3]) for hit in items.search(template, values)]
+            assert found == ([] if first is None else [(9, first, first + words - 1)])
+
+
 def test_segments_have_the_largest_sums():
     rng = random.Random(8)
     for _ in range(300):
