@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_dedup, line_dedup, packing, quality, simhash, substring_dedup, template_leaks, token_files, toxicity, url_filter
+from mercato.llm import exact_dedup, line_dedup, mixing, packing, quality, simhash, substring_dedup, template_leaks, token_files, toxicity, url_filter
 from mercato.session import work_dir
 from mercato.sources.tables import table_path
 
@@ -17,6 +17,8 @@ LINE_MIN_DOCS = 10
 SHINGLE_WORDS = 3
 MOST_BITS_APART = 2
 SURE = 0.7  # score from which a label counts as predicted
+SOURCE_WEIGHTS = (5, 2, 1)  # by turns
+MIX_SHARE, MOST_COPIES = 1.5, 2.0
 URL_RULES = [
     url_filter.Rule("allow", "org", "/"),
     url_filter.Rule("block", "example.org", "/es/"),
@@ -123,3 +125,12 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     return cleaned.select(
         "doc_id", "n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256")
     )
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of half as much again as all documents takes."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    mixed = mixing.copies_in_mix(docs, SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
+    return mixed.select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )
