@@ -88,14 +88,18 @@ def copies_in_mix(
     sources = groups.groupBy("none", "source").agg(F.sum(F.col("size") * F.col("members")).alias("source_size"))
     targets = source_targets(sources, weights, share, most_copies)
 
-    before = Window.partitionBy("none", "source").orderBy("size", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = groups.select(
-        "none", "source", "size", "bucket", F.coalesce(F.sum("members").over(before), F.lit(0)).alias("start")
-    )
-    placed = starts.join(targets, ["none", "source"])
+    def members_before(keys: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("members").over(earlier), F.lit(0))
+
+    # A source has one row per distinct size here, and a size at most one per bucket.
+    per_size = groups.groupBy("none", "source", "size").agg(F.sum("members").alias("members"))
+    smaller = per_size.select("none", "source", "size", members_before(["none", "source"], "size").alias("smaller"))
+    starts = groups.withColumn("start", members_before(["none", "source", "size"], "bucket")).drop("members")
+    placed = starts.join(smaller.join(targets, ["none", "source"]), ["none", "source", "size"])
     ranked = rows.join(placed, ["none", "source", "size", "bucket"])
     inside = Window.partitionBy("none", "source", "size", "bucket").orderBy("id")
-    place = F.col("start") + F.row_number().over(inside)
+    place = F.col("smaller") + F.col("start") + F.row_number().over(inside)
 
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "none", "source"), F.lit(OFFSET_STEPS)) / OFFSET_STEPS
