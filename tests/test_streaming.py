@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import snapshots, watermark
-from mercato.operators.graph import interaction_graph
+from mercato.operators.graph import graph_edges, interaction_graph, vertex_degrees
 from mercato.sources.deltas import GraphDeltaStore
 from mercato.sources.json_events import decode_event_lines, read_landing_files, stream_landing_files
 from mercato.sources.window_store import WindowMetricsStore
 from mercato.streaming import app
-from mercato.streaming.graph_stream import start_graph_query
+from mercato.streaming.graph_stream import current_degrees, only_new, start_degree_query, start_graph_query
 from mercato.streaming.runner import await_all
 from mercato.streaming.window_stream import start_window_query
 from tests.landing import GOLDEN, land_golden
@@ -46,6 +46,37 @@ def test_graph_stream_golden(spark, scratch):
     assert {r.snapshot_batch_id for r in latest} == {3}
 
 
+def test_each_batch_publishes_the_degrees_it_changed(spark, scratch):
+    """Edges repeat in later files, and the second run goes on from the first one's state."""
+    landing = os.path.join(scratch, "landing")
+    for batches in ((0, 1), (2, 3)):
+        land_golden(landing, batches)
+        q = start_degree_query(_events(spark, landing), f"{scratch}/degrees", f"{scratch}/ckpt/degrees", bounded=True)
+        await_all([q], timeout_s=300)
+    published = spark.read.parquet(f"{scratch}/degrees")
+    assert {r.id: r.degree for r in current_degrees(published).collect()} == FINAL_DEGREES
+    files = decode_event_lines(read_landing_files(spark, landing), keep=("modified_at",))
+    landed = sorted(r.modified_at for r in files.select("modified_at").distinct().collect())
+    before: dict = {}
+    for batch, until in enumerate(landed):
+        after = {r.id: r.degree for r in vertex_degrees(graph_edges(files.where(F.col("modified_at") <= until))).collect()}
+        changed = {k: v for k, v in after.items() if before.get(k) != v}
+        assert {r.id: r.degree for r in published.where(F.col("batch_id") == batch).collect()} == changed
+        before = after
+
+
+def test_first_seen_holds_when_the_clock_is_set_back(spark):
+    at = [F.timestamp_seconds(F.lit(t)) for t in (100, 50, 200)]
+    row = spark.range(1).select(F.lit("edge").alias("id"))
+
+    def batch(earliest, latest, now):
+        return only_new(row.select("id", earliest.alias("seen_at"), latest.alias("seen_until"), now.alias("batch_at")))
+
+    assert batch(at[0], at[0], at[0]).count() == 1  # first batch
+    assert batch(at[1], at[0], at[1]).count() == 0  # the clock went back
+    assert batch(at[1], at[2], at[2]).count() == 0
+
+
 def test_graph_stream_resumes_from_checkpoint(spark, scratch):
     landing = os.path.join(scratch, "landing")
     land_golden(landing, (0, 1))
