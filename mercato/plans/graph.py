@@ -81,16 +81,15 @@ def edge_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elements.edge_elements(graph.graph_edges(_events(spark, tables_dir)))
 
 
-def _nodes_and_edges(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    events = _events(spark, tables_dir)
-    nodes = elements.node_elements(graph.interaction_graph(events))
-    edges = elements.edge_elements(graph.graph_edges(events))
-    return nodes, edges
+def _nodes_and_edges(spark: SparkSession, tables_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Node and edge records from one stored table of the events' distinct elements."""
+    stored = materialize(graph.graph_elements(_events(spark, tables_dir)), f"{folder}/graph")
+    return elements.node_elements(graph.degrees_of_elements(stored)), elements.edge_elements(graph.element_edges(stored))
 
 
 def graph_elements_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node then edge records as compact JSON elements: ``(kind, element)``."""
-    return elements.element_json(*_nodes_and_edges(spark, tables_dir))
+    return elements.element_json(*_nodes_and_edges(spark, tables_dir, work_dir(spark, "graph_elements")))
 
 
 def graph_snapshot(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -102,7 +101,7 @@ def graph_snapshot(spark: SparkSession, tables_dir: str, folder: str | None = No
     each with both counts.
     """
     folder = folder or work_dir(spark, "graph_snapshot_export")
-    rows = materialize(elements.snapshot_rows(*_nodes_and_edges(spark, tables_dir)), f"{folder}/rows")
+    rows = materialize(elements.snapshot_rows(*_nodes_and_edges(spark, tables_dir, folder)), f"{folder}/rows")
     elements.export_snapshot(rows, folder)
     return elements.with_snapshot_counts(rows)
 
@@ -185,8 +184,9 @@ def graph_merge(spark: SparkSession, tables_dir: str, store_root: str | None = N
 
     The merged graph becomes the current version of the graph store under
     ``store_root`` (a new folder under the checkpoint folder by default) and is
-    read back as one element table.
+    read back as one element table.  If the store holds a graph already, only the
+    parts that get new elements are written.
     """
     store = GraphStore(spark, store_root or work_dir(spark, "graph_merge"))
-    store.publish(merged_graph(spark, tables_dir))
+    store.merge(merged_graph(spark, tables_dir))
     return store.elements()

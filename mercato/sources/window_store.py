@@ -100,11 +100,11 @@ class WindowMetricsStore:
             roots.insert(0, f"{self.root}/base/upto={upto}/{kind}")
         out = self.spark.createDataFrame([], schema)
         for root in roots:
-            paths = [root] if days is None else [f"{root}/window_date={d.isoformat()}" for d in days]
-            for path in paths:
-                frame = self._read(path, schema, root)
-                if frame is not None:
-                    out = out.unionByName(frame.select(*schema.fieldNames()))
+            # one pattern for all days, since days without a folder are no error in it
+            path = root if days is None else f"{root}/window_date={{{','.join(d.isoformat() for d in days)}}}"
+            frame = self._read(path, schema, root)
+            if frame is not None:
+                out = out.unionByName(frame.select(*schema.fieldNames()))
         return out
 
     # -- writing -----------------------------------------------------------

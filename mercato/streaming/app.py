@@ -20,7 +20,7 @@ from mercato.schema import TRIGGER_INTERVAL
 from mercato.session import use_rocksdb_state
 from mercato.sources.deltas import GraphDeltaStore
 from mercato.sources.json_events import decode_event_lines, stream_landing_files
-from mercato.sources.window_store import WindowMetricsStore
+from mercato.sources.slot_counts import SlotCountStore
 from mercato.streaming.graph_stream import start_graph_query
 from mercato.streaming.late_stream import start_late_events_query
 from mercato.streaming.runner import await_all
@@ -124,7 +124,7 @@ def summary(spark: SparkSession, folders: AppFolders) -> DataFrame:
         F.count_if(F.col("kind") == "vertex").cast("long").alias("vertex_count"),
         F.count_if(F.col("kind") == "edge").cast("long").alias("edge_count"),
     )
-    docs = WindowMetricsStore(spark, folders.window_store).documents()
+    docs = SlotCountStore(spark, folders.window_store).documents()
     window_count = docs.agg(F.count(F.lit(1)).cast("long")).scalar()
     counted = docs.agg(F.coalesce(F.sum("total_actions"), F.lit(0)).cast("long")).scalar()
     return graph.select(
@@ -155,5 +155,5 @@ def compact_graph(spark: SparkSession, folders: AppFolders) -> int | None:
 
 
 def compact_windows(spark: SparkSession, folders: AppFolders) -> int | None:
-    """Fold the window change log and documents into a new base (see ``WindowMetricsStore``)."""
-    return WindowMetricsStore(spark, folders.window_store).compact()
+    """Fold the window change log and documents into a new base (see ``SlotCountStore``)."""
+    return SlotCountStore(spark, folders.window_store).compact()

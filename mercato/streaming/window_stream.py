@@ -1,47 +1,44 @@
 """Window counts kept by a stream and published as documents, late events excluded.
 
-Each micro-batch adds its events to the running counts of the open windows,
-appends the counts that changed to the change log, and writes the complete
-document of every window it touched (see ``WindowMetricsStore``).  A window's
-document thus counts all its kept events, not only the last batch's.
+Structured Streaming moves its own watermark once per micro-batch, so the number of
+files in a batch would decide which events are late.  Here an event's arrival slot
+decides (``mercato.operators.watermark``).  Events are therefore counted per arrival slot,
+window and action, in Spark's state store, under a watermark on the arrival time
+that evicts slots nothing can land in any more.
 
-The open windows' counts lie in a small table per batch (``BatchState``).
-Windows that can take no more events are left out of the next one, so it does
-not grow with the stream.  Which events are late depends on their arrival
-slots and not on how files are split into batches (``mercato.streaming.slots``);
-the change log's batch id is the arrival slot, for the same reason.
+Each micro-batch publishes the counts it changed.  Which of them are late follows
+from the largest event times of earlier slots, which are published too; the document of
+a window is then made of its counts in all slots (``mercato.sources.slot_counts``).  Files
+have to come in landing order; how they are split into batches changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mercato.functions import time_slot
+from mercato.operators.watermark import tag_late
 from mercato.schema import SLOT_SECONDS, TRIGGER_INTERVAL, WATERMARK_SECONDS, WINDOW_DURATION
-from mercato.sources.window_store import WindowMetricsStore
+from mercato.sources.slot_counts import ARRIVAL_SLACK, SlotCountStore
 from mercato.streaming.runner import trigger_options
-from mercato.streaming.slots import BatchState, LateRule
 
-COUNTS_SCHEMA = "batch_id long, window struct<start: timestamp, end: timestamp>, action_type string, count long"
 
+def counts_per_slot(
+    events: DataFrame, arrival: str, slot_seconds: int = SLOT_SECONDS, duration: str = WINDOW_DURATION
+) -> DataFrame:
+    """Streaming, update mode: ``slot, ts, action_type, count`` per arrival slot, window and action.
 
-def running_counts(kept: DataFrame, open_counts: DataFrame) -> DataFrame:
-    """Running counts per slot, window and action, carried on from ``open_counts``.
-
-    Returns the rows of a change log and ``changed``, false for those that
-    were only carried on.
+    ``ts`` is the latest event time among the counted events; it lies in their window.
     """
-    added = kept.groupBy(F.col("slot").alias("batch_id"), "window", "action_type").agg(F.count(F.lit(1)).alias("count"))
-    held = open_counts.groupBy("window", "action_type").agg(F.max(F.struct("batch_id", "count")).alias("last"))
-    rows = held.select("last.batch_id", "window", "action_type", "last.count", F.lit(False).alias("changed")).unionByName(
-        added.withColumn("changed", F.lit(True))
-    )
-    so_far = Window.partitionBy("window", "action_type").orderBy("batch_id", "changed").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    timed = events.where(F.col("ts").isNotNull()).select("ts", "action_type", F.col(arrival).alias("arrival"))
+    placed = timed.withWatermark("arrival", ARRIVAL_SLACK).withColumn("window", F.window("ts", duration))
+    counts = placed.groupBy(F.window("arrival", f"{slot_seconds} seconds").alias("landed"), "window", "action_type").agg(
+        F.max("ts").alias("ts"), F.count(F.lit(1)).alias("count")
     )
-    return rows.withColumn("count", F.sum("count").over(so_far))
+    return counts.select(time_slot("landed.start", slot_seconds).alias("slot"), "ts", "action_type", "count")
 
 
 def start_window_query(
@@ -56,36 +53,32 @@ def start_window_query(
     duration: str = WINDOW_DURATION,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start the window query; its changes and documents go to a metrics store.
+    """Start the window query; its counts and documents go to a ``SlotCountStore``.
 
     ``events`` needs ``ts``, ``action_type`` and the arrival column.  Events
     without a time are not counted.
     """
-    spark = events.sparkSession
-    store = WindowMetricsStore(spark, store_root)
-    rule = LateRule(spark, f"{store_root}/state/slots", arrival, slot_seconds, delay_seconds, duration)
-    state = BatchState(spark, f"{store_root}/state/counts", COUNTS_SCHEMA)
+    store = SlotCountStore(events.sparkSession, store_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where(F.col("ts").isNotNull()).select("ts", "action_type", arrival).persist(StorageLevel.MEMORY_AND_DISK)
-        kept = rule.tag(timed, batch_id).where(~F.col("dropped"))
-        counts = running_counts(kept, state.after(batch_id - 1)).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = None
         try:
-            changes = counts.where("changed")
-            if not changes.isEmpty():
-                store.write_changes(changes)
-                touched = changes.select("window").distinct()
-                store.write_documents(counts.join(touched, "window", "left_semi"))
-            closed = F.lit(rule.closed_until(batch_id)).cast("long")
-            still_open = F.coalesce(F.unix_micros("window.end") > closed, F.lit(True))
-            last = counts.where(still_open).groupBy("window", "action_type").agg(F.max(F.struct("batch_id", "count")).alias("last"))
-            state.keep(last.select("last.batch_id", "window", "action_type", "last.count"), batch_id)
+            if counts.isEmpty():
+                return
+            store.record_slots(counts.groupBy("slot").agg(F.max("ts").alias("slot_max")))
+            judged = tag_late(counts, store.cutoffs(delay_seconds), "ts", duration)
+            kept = judged.where(~F.col("dropped")).select("slot", "window", "action_type", "count")
+            store.publish(kept.persist(StorageLevel.MEMORY_AND_DISK))
         finally:
             counts.unpersist()
-            timed.unpersist()
+            if kept is not None:
+                kept.unpersist()
 
     writer = (
-        events.writeStream.foreachBatch(publish)
+        counts_per_slot(events, arrival, slot_seconds, duration)
+        .writeStream.foreachBatch(publish)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(bounded, interval))
     )

@@ -70,6 +70,39 @@ def test_published_versions_replace_each_other(spark, small_dir, scratch):
     assert len([n for n in os.listdir(scratch) if n.startswith("v") and n != "versions"]) == 2
 
 
+def test_an_update_rewrites_only_the_buckets_it_touches(spark, small_dir, scratch):
+    store = GraphStore(spark, scratch, buckets=16)
+    whole = graph_jobs.merged_graph(spark, small_dir)
+    assert store.merge(whole) == 1
+    assert store.merge(whole) == 1  # nothing new
+    # made-up elements, one of them with nulls, and one that the graph has
+    added = spark.createDataFrame(
+        [("vertex", "usr_new", None, None, None, None, None), ("edge", None, None, None, "usr_new", "prod_1", None)],
+        whole.schema,
+    )
+    update = added.unionByName(whole.limit(1))
+    for _ in range(2):
+        assert store.merge(update) == 2
+    assert normalised(store.elements().collect()) == normalised(whole.unionByName(added).collect())
+    newest = [n for n in os.listdir(scratch) if n.startswith("v2-")]
+    assert len(newest) == 1
+    assert 1 <= len([n for n in os.listdir(os.path.join(scratch, newest[0])) if n.startswith("bucket=")]) <= 2
+
+
+def test_readers_list_few_commit_files_after_a_compaction(spark, small_dir, scratch):
+    store = GraphDeltaStore(spark, scratch)
+    parts = graph_elements(interactions(spark, small_dir)).randomSplit([1.0] * 6, seed=2)
+    for batch_id, part in enumerate(parts):
+        store.write_batch(part, batch_id)
+        store.commit(batch_id)
+        if batch_id in (2, 4):
+            store.compact()
+    assert [r.batch_id for r in store.commits().orderBy("batch_id").collect()] == list(range(6))
+    assert store.deltas().count() == sum(p.count() for p in parts)
+    # the folded file, batches 3 and 4 of the last generation but one, and batch 5
+    assert len(store._marks().inputFiles()) == 4
+
+
 def test_compaction_starts_a_new_generation(spark, small_dir, scratch):
     store = GraphDeltaStore(spark, scratch)
     events = interactions(spark, small_dir)

@@ -145,3 +145,22 @@ def test_stream_over_a_table_stored_as_a_folder(spark, small_dir, scratch):
     interactions(spark, small_dir).repartition(3).write.parquet(os.path.join(tables, "interactions.parquet"))
     got = stream_jobs.stream_degrees(spark, tables, root=os.path.join(scratch, "run")).collect()
     assert normalised(got) == normalised(graph_jobs.vertex_degrees(spark, small_dir).collect())
+
+
+def test_a_table_of_many_files_drains_in_bounded_batches(spark, small_dir, scratch):
+    """Rows lie in the files in no order; one batch, several batches and a restart give the same rows."""
+    tables = os.path.join(scratch, "tables")
+    events = interactions(spark, small_dir)
+    events.repartition(5).write.parquet(os.path.join(tables, "interactions.parquet"))
+    a_part = events.count() // 3
+    for job, replay in (
+        (stream_jobs.stream_late_data, replay_jobs.stream_late_data),
+        (stream_jobs.stream_window_counts, replay_jobs.stream_window_counts),
+    ):
+        root = os.path.join(scratch, job.__name__)
+        expected = normalised(replay(spark, small_dir).collect())
+        columns = replay(spark, small_dir).columns
+        assert normalised(job(spark, tables, root, a_part).select(*columns).collect()) == expected
+        batches = [n for n in os.listdir(os.path.join(root, "checkpoints", os.listdir(f"{root}/checkpoints")[0], "commits")) if n.isdigit()]
+        assert len(batches) >= 3
+        assert normalised(job(spark, tables, root, a_part).select(*columns).collect()) == expected

@@ -11,9 +11,10 @@ from mercato.operators import snapshots, watermark
 from mercato.operators.graph import graph_edges, interaction_graph, vertex_degrees
 from mercato.sources.deltas import GraphDeltaStore
 from mercato.sources.json_events import decode_event_lines, read_landing_files, stream_landing_files
-from mercato.sources.window_store import WindowMetricsStore
+from mercato.sources.slot_counts import SlotCountStore
 from mercato.streaming import app
 from mercato.streaming.graph_stream import current_degrees, only_new, start_degree_query, start_graph_query
+from mercato.streaming.late_stream import late_events, start_late_events_query
 from mercato.streaming.runner import await_all
 from mercato.streaming.window_stream import start_window_query
 from tests.landing import GOLDEN, land_golden
@@ -98,7 +99,7 @@ def test_window_stream_golden(spark, scratch, max_files):
     land_golden(landing)
     q = start_window_query(_events(spark, landing, max_files), f"{scratch}/win", f"{scratch}/ckpt/win", bounded=True)
     await_all([q], timeout_s=300)
-    store = WindowMetricsStore(spark, f"{scratch}/win")
+    store = SlotCountStore(spark, f"{scratch}/win")
     docs = {r.window_start: (r.actions, r.total_actions) for r in store.documents().collect()}
     assert docs == {
         "2026-06-17T15:00:00": ('{"ACHAT":1,"AIME":3}', 4),
@@ -150,7 +151,7 @@ def test_app_runs_both_queries_and_resumes(spark, scratch):
     app.run(spark, landing, folders, bounded=True, timeout_s=300, max_files_per_trigger=1, late_events=True)
     land_golden(landing, (2, 3))
     app.run(spark, landing, folders, bounded=True, timeout_s=300, max_files_per_trigger=1, late_events=True)
-    late = spark.read.parquet(os.path.join(folders.late_store, "late")).collect()
+    late = late_events(spark, folders.late_store).collect()
     assert [r.ts.strftime("%H:%M:%S") for r in late] == ["15:00:02"]
     row = app.summary(spark, folders).first()
     # the late 15:00:02 event counts in the graph but not in the windows
@@ -214,7 +215,7 @@ def test_watermark_boundaries_stream(spark, scratch):
     _land_boundary(landing)
     q = start_window_query(_events(spark, landing), f"{scratch}/win", f"{scratch}/ckpt/win", bounded=True)
     await_all([q], timeout_s=300)
-    docs = {r.window_start[11:]: r.total_actions for r in WindowMetricsStore(spark, f"{scratch}/win").documents().collect()}
+    docs = {r.window_start[11:]: r.total_actions for r in SlotCountStore(spark, f"{scratch}/win").documents().collect()}
     assert docs == {"15:01:00": 2, "15:00:30": 2}
 
 
@@ -239,8 +240,6 @@ def test_a_failing_query_stops_the_other(spark, scratch):
 
 
 def test_live_late_events_equal_the_replay(spark, scratch):
-    from mercato.streaming.late_stream import start_late_events_query
-
     landing = os.path.join(scratch, "landing")
     land_golden(landing)
     _land_boundary(os.path.join(landing, "more"))
@@ -249,7 +248,7 @@ def test_live_late_events_equal_the_replay(spark, scratch):
     )
     q = start_late_events_query(events, f"{scratch}/late", f"{scratch}/ckpt/late", bounded=True)
     await_all([q], timeout_s=300)
-    live = spark.read.parquet(f"{scratch}/late/late").select("source_file", "ts", "window_start", "watermark")
+    live = late_events(spark, f"{scratch}/late").select("source_file", "ts", "window_start", "watermark")
     decoded = decode_event_lines(read_landing_files(spark, landing), keep=("modified_at",))
     replay = watermark.classify_late(decoded, arrival="modified_at").where("dropped").select(
         "file_name", "ts", F.col("window.start").alias("window_start"), "watermark"
@@ -282,7 +281,7 @@ def test_window_stream_equals_batch_when_nothing_is_late(spark, scratch):
     land_golden(landing, (0, 1, 2))
     q = start_window_query(_events(spark, landing), f"{scratch}/win", f"{scratch}/ckpt/win", bounded=True)
     await_all([q], timeout_s=300)
-    live = WindowMetricsStore(spark, f"{scratch}/win").documents().select(
+    live = SlotCountStore(spark, f"{scratch}/win").documents().select(
         "window_start", "window_end", "actions", "total_actions"
     )
     batch = window_metrics(decode_event_lines(read_landing_files(spark, landing)))
