@@ -1,32 +1,44 @@
 """The marketplace streaming application: graph query and window query together.
 
-Both queries read the same landing folder, each with its own checkpoint and
-progress, so each reads every file once.  ``run`` runs them for ever with
-10-second triggers, or drains the input and stops (``bounded=True``), or
-stops after ``timeout_s``; when one query fails the other is stopped too.
-Restarting with the same folders resumes both from their checkpoints.
+A first query parses the landing files, each once, and appends the events to a table with
+Spark's file sink, which shows a micro-batch as a whole or not at all.  The graph query
+and the window query follow that table, each with its own checkpoint and progress.  ``run``
+runs them for ever with 10-second triggers, or drains the input and stops
+(``bounded=True``), or stops after ``timeout_s``; when one query fails the others are
+stopped too.  Restarting with the same folders resumes all of them from their checkpoints.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from mercato.operators import snapshots
 from mercato.operators.elements import with_snapshot_counts
-from mercato.schema import TRIGGER_INTERVAL
+from mercato.schema import INTERACTIONS_SCHEMA, TRIGGER_INTERVAL
 from mercato.session import use_rocksdb_state
 from mercato.sources.deltas import GraphDeltaStore
 from mercato.sources.json_events import decode_event_lines, stream_landing_files
 from mercato.sources.slot_counts import SlotCountStore
 from mercato.streaming.graph_stream import start_graph_query
 from mercato.streaming.late_stream import start_late_events_query
-from mercato.streaming.runner import await_all
+from mercato.streaming.runner import await_all, trigger_options
 from mercato.streaming.window_stream import start_window_query
 
-
+# Decoded events: where and when their file landed, then the eight event fields.
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        *INTERACTIONS_SCHEMA.fields[2:],
+    ]
+)
 # Landing files per micro-batch when the caller names no limit.
 MAX_FILES_PER_TRIGGER = 10_000
 
@@ -37,6 +49,14 @@ class AppFolders:
 
     root: str
 
+    @property
+    def events(self) -> str:
+        return f"{self.root}/events"
+
+    @property
+    def events_checkpoint(self) -> str:
+        return f"{self.root}/checkpoints/events"
+
     @property
     def graph_store(self) -> str:
         return f"{self.root}/graph"
@@ -67,28 +87,52 @@ def decoded_events(files: DataFrame) -> DataFrame:
     return decode_event_lines(files, keep=("modified_at",))
 
 
+def start_decoding(
+    source: DataFrame, folders: AppFolders, bounded: bool = False, interval: str = TRIGGER_INTERVAL
+) -> StreamingQuery:
+    """Start the query that parses landing files into the application's event table."""
+    return (
+        decoded_events(source)
+        .select(*EVENTS_SCHEMA.fieldNames())
+        .writeStream.format("parquet")
+        .option("path", folders.events)
+        .option("checkpointLocation", folders.events_checkpoint)
+        .trigger(**trigger_options(bounded, interval))
+        .start()
+    )
+
+
+def follow_events(spark: SparkSession, folders: AppFolders, decoding: StreamingQuery) -> DataFrame:
+    """The event table as a stream, once the decoding query has begun it.
+
+    Every trigger takes all events decoded since the last one, so that they come in
+    landing order, as the window query needs.
+    """
+    while True:
+        try:
+            return spark.readStream.schema(EVENTS_SCHEMA).parquet(folders.events)
+        except AnalysisException:
+            if not decoding.isActive:
+                raise
+            time.sleep(0.2)
+
+
 def start(
-    spark: SparkSession,
-    source: DataFrame,
+    events: DataFrame,
     folders: AppFolders,
     bounded: bool = False,
     interval: str = TRIGGER_INTERVAL,
     late_events: bool = False,
-):
-    """Start both queries on one streaming source of landing files.
+) -> list[StreamingQuery]:
+    """Start the graph query and the window query on a stream of decoded events.
 
-    With ``late_events``, a third query writes the events the window query's
+    With ``late_events``, one more query writes the events the window query's
     watermark drops to a side table (``streaming/late_stream.py``).
     """
-    use_rocksdb_state(spark)
-    events = decoded_events(source)
-    graph_q = start_graph_query(
-        events, folders.graph_store, folders.graph_checkpoint, bounded, interval, name=None
-    )
-    window_q = start_window_query(
-        events, folders.window_store, folders.window_checkpoint, bounded, interval, name=None
-    )
-    queries = [graph_q, window_q]
+    queries = [
+        start_graph_query(events, folders.graph_store, folders.graph_checkpoint, bounded, interval),
+        start_window_query(events, folders.window_store, folders.window_checkpoint, bounded, interval),
+    ]
     if late_events:
         queries.append(
             start_late_events_query(events, folders.late_store, folders.late_checkpoint, bounded, interval)
@@ -96,6 +140,34 @@ def start(
     return queries
 
 
+def run_on(
+    source: DataFrame,
+    folders: AppFolders,
+    bounded: bool = False,
+    timeout_s: float | None = None,
+    interval: str = TRIGGER_INTERVAL,
+    late_events: bool = False,
+) -> None:
+    """Run the application on a stream of landing files (``file_name, modified_at, body``).
+
+    A bounded run first parses what there is and then drains it into both queries.
+    """
+    spark = source.sparkSession
+    use_rocksdb_state(spark)
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    decoding = start_decoding(source, folders, bounded, interval)
+    if bounded:
+        await_all([decoding], timeout_s)
+    queries = [] if bounded else [decoding]
+    try:
+        queries += start(follow_events(spark, folders, decoding), folders, bounded, interval, late_events)
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+    await_all(queries, None if deadline is None else max(0.0, deadline - time.monotonic()))
+
+
 def run(
     spark: SparkSession,
     landing_folder: str,
@@ -108,12 +180,12 @@ def run(
 ) -> None:
     """Run the application over a landing folder until drained, stopped or failed.
 
-    A micro-batch takes at most ``max_files_per_trigger`` landing files, so a
-    backlog (after downtime, or a first run over history) is worked through
-    in bounded batches instead of one batch holding everything.
+    At most ``max_files_per_trigger`` landing files are parsed at once, so a
+    backlog (after downtime, or a first run over history) is parsed in
+    bounded batches instead of one batch holding everything.
     """
     source = stream_landing_files(spark, landing_folder, max_files_per_trigger)
-    await_all(start(spark, source, folders, bounded, interval, late_events), timeout_s)
+    run_on(source, folders, bounded, timeout_s, interval, late_events)
 
 
 def summary(spark: SparkSession, folders: AppFolders) -> DataFrame:

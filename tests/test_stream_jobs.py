@@ -119,6 +119,15 @@ def test_window_streams_of_an_empty_table_give_no_rows(spark, scratch, name):
     assert [job(spark, scratch).count() for job in jobs] == [0] * len(jobs)
 
 
+def test_the_application_over_several_batches_ends_in_the_same_state(spark, small_dir, scratch):
+    whole = stream_jobs.marketplace_stream_app(spark, small_dir).first()
+    files = spark.read.parquet(os.path.join(small_dir, "event_files.parquet"))
+    root = os.path.join(scratch, "app")
+    assert stream_jobs.marketplace_stream_app(spark, small_dir, root, files.count() // 2).first() == whole
+    # every landing file was parsed once
+    assert spark.read.parquet(f"{root}/events").count() == ingest_jobs.json_decode_events(spark, small_dir).count()
+
+
 def test_delay_sweep_agrees_with_the_late_data(spark, medium_dir, scratch):
     sweep = {r.delay_seconds: r for r in replay_jobs.watermark_delay_sweep(spark, medium_dir).collect()}
     late = replay_jobs.stream_late_data(spark, medium_dir, side_table=os.path.join(scratch, "late")).count()
