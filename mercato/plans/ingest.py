@@ -44,5 +44,5 @@ def json_event_sink(spark: SparkSession, tables_dir: str, folder: str | None = N
     """
     folder = folder or work_dir(spark, "json_event_sink")
     write_json_events(interactions(spark, tables_dir), folder)
-    decoded = decode_event_lines(read_landing_files(spark, folder))
+    decoded = decode_event_lines(read_landing_files(spark, folder, by_line=True))
     return decoded.select(*EVENT_COLUMNS)

@@ -2,13 +2,13 @@
 
 ``<root>/events/landed_date=<d>/``      clean decoded events, one row per good line
 ``<root>/quarantine/landed_date=<d>/``  corrupt lines: raw text plus whatever fields decoded
-``<root>/loaded/landed_date=<d>/``      one row per loaded file: file_name, modified_at
+``<root>/loaded/name_bucket=<b>/``      one row per loaded file: file_name, modified_at
 ``<root>/loads/``                       one row per finished load: load_id
 
-Tables are partitioned by the UTC day a file landed.  A load skips the files
-already recorded in ``loaded`` for the days it brings, so loading the same
-file again adds no rows, and the check reads only those days' records rather
-than every file ever loaded.  The decoded lines are persisted for the writes
+Event tables are partitioned by the UTC day a file landed.  A load skips the files
+whose names are already recorded in ``loaded``, whenever they landed, so loading the same
+file again adds no rows.  Names are recorded in buckets by their hash, and the check
+reads only the buckets that the new names fall into.  The decoded lines are persisted for the writes
 so the bodies are parsed once (the bodies themselves are not cached).
 
 Every row carries the id of its load, and that id is recorded last.  Readers
@@ -29,6 +29,7 @@ from mercato.functions import utc_date
 from mercato.schema import EVENT_COLUMNS
 from mercato.sources.json_events import decode_event_lines
 
+NAME_BUCKETS = 64
 LOADED_COLUMNS = ("file_name", "line_no", "modified_at", *EVENT_COLUMNS)
 
 
@@ -37,29 +38,23 @@ def _recorded(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     return rows.join(spark.read.schema("load_id string").parquet(f"{root}/loads"), "load_id", "left_semi")
 
 
-def _loaded_on(spark: SparkSession, root: str, days: list) -> DataFrame | None:
-    """File names already loaded on the given landing days (only those folders are read)."""
-    seen = None
-    for d in days:
-        try:
-            day = spark.read.parquet(f"{root}/loaded/landed_date={d.isoformat()}")
-            names = _recorded(spark, root, day).select("file_name")
-        except AnalysisException:
-            continue
-        seen = names if seen is None else seen.unionByName(names)
-    return seen
+def _without_loaded(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """The files (with ``name_bucket``) whose names no finished load has recorded."""
+    buckets = ",".join(str(r.name_bucket) for r in files.select("name_bucket").distinct().collect())
+    try:
+        names = spark.read.parquet(f"{root}/loaded/name_bucket={{{buckets}}}")
+        return files.join(_recorded(spark, root, names).select("file_name").distinct(), "file_name", "left_anti")
+    except AnalysisException:
+        return files
 
 
 def load_event_files(files: DataFrame, root: str) -> None:
     """Decode ``(file_name, modified_at, body)`` rows and append them to the tables."""
     spark = files.sparkSession
     load_id = uuid.uuid4().hex
-    files = files.withColumn("landed_date", utc_date("modified_at"))
-    # The landing days of one load are a handful of dates; only their records are read.
-    days = sorted(r.landed_date for r in files.select("landed_date").distinct().collect())
-    seen = _loaded_on(spark, root, days)
-    if seen is not None:
-        files = files.join(seen.distinct(), "file_name", "left_anti")
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(NAME_BUCKETS)).cast("int")
+    files = files.withColumn("landed_date", utc_date("modified_at")).withColumn("name_bucket", bucket)
+    files = _without_loaded(spark, root, files)
     decoded = decode_event_lines(files, keep=("modified_at", "landed_date")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -70,8 +65,8 @@ def load_event_files(files: DataFrame, root: str) -> None:
             *LOADED_COLUMNS, F.col("corrupt_record").alias("raw_line"), "landed_date", F.lit(load_id).alias("load_id")
         )
         bad.write.mode("append").partitionBy("landed_date").parquet(f"{root}/quarantine")
-        names = files.select("file_name", "modified_at", "landed_date", F.lit(load_id).alias("load_id"))
-        names.write.mode("append").partitionBy("landed_date").parquet(f"{root}/loaded")
+        names = files.select("file_name", "modified_at", "name_bucket", F.lit(load_id).alias("load_id"))
+        names.hint("rebalance", "name_bucket").write.mode("append").partitionBy("name_bucket").parquet(f"{root}/loaded")
         spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("append").parquet(f"{root}/loads")
     finally:
         decoded.unpersist()

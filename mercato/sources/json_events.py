@@ -127,43 +127,45 @@ def relative_file_name(file_path: Column, root: str) -> Column:
     return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
 
 
-def _landing_reader(reader, root: str):
-    return (
+def _landing_rows(reader, root: str, by_line: bool) -> DataFrame:
+    text = (
         reader.format("text")
-        .option("wholetext", "true")
+        .option("wholetext", str(not by_line).lower())
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .option("encoding", "UTF-8")
     )
-
-
-def _landing_columns(df: DataFrame, root: str) -> DataFrame:
-    return df.select(
+    return text.load(root).select(
         relative_file_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
+        F.regexp_replace("value", "\r$", "").alias("body"),
     )
 
 
-def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """Batch read of a landing folder: ``(file_name, modified_at, body)``."""
-    return _landing_columns(_landing_reader(spark.read, root).load(root), root)
+def read_landing_files(spark: SparkSession, root: str, by_line: bool = False) -> DataFrame:
+    """Batch read of a landing folder: ``(file_name, modified_at, body)``.
+
+    A row holds a whole file, or one line of it with ``by_line``: then files of any
+    size can be read, and a large one by several tasks, but lines have no numbers.
+    """
+    return _landing_rows(spark.read, root, by_line)
 
 
 def stream_landing_files(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Watch a landing folder; each new ``*.json`` file is read once, whole.
+    """Watch a landing folder; each new ``*.json`` file is read once, line by line.
 
     Files are taken oldest first by modification time; the query's
     checkpoint records which files were read, so a restart reads none twice.
     Raises ``FileNotFoundError`` when the folder does not exist.
     """
     _require_folder(spark, root)
-    reader = _landing_reader(spark.readStream, root)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _landing_columns(reader.load(root), root)
+    return _landing_rows(reader, root, by_line=True)
 
 
 def _require_folder(spark: SparkSession, root: str) -> None:

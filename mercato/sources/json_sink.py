@@ -16,25 +16,23 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import ISO_MICROS_OFFSET
 from mercato.schema import EVENT_FIELDS
 
+FILE_BYTES = 128 << 20
 
-def write_json_events(
-    events: DataFrame, folder: str, files: int | None = None, max_events_per_file: int = 10_000
-) -> None:
+
+def write_json_events(events: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Append events (with ``ts`` as the event time) to a landing folder.
 
-    Files hold at most ``max_events_per_file`` events, so a source that reads
-    each landing file whole never gets an oversized one.
+    The number of files follows from the length of all lines, so that files come out at
+    about ``file_bytes`` each, or smaller if there is less to write.
     """
-    out = events.select(
-        F.col("ts").alias("timestamp"), *[F.col(c) for c in EVENT_FIELDS[1:]]
-    )
-    if files:
-        out = out.repartition(files)
+    out = events.select(F.col("ts").alias("timestamp"), *[F.col(c) for c in EVENT_FIELDS[1:]])
+    line = F.to_json(F.struct(*out.columns), {"timestampFormat": ISO_MICROS_OFFSET})
+    size = out.agg(F.sum(F.octet_length(line) + 1)).first()[0] or 0
     (
-        out.write.mode("append")
+        out.repartition(max(1, round(size / file_bytes)))
+        .write.mode("append")
         .option("timestampFormat", ISO_MICROS_OFFSET)
         .option("encoding", "UTF-8")
         .option("compression", "none")
-        .option("maxRecordsPerFile", str(max_events_per_file))
         .json(folder)
     )

@@ -13,6 +13,9 @@ from mercato.plans import ingest as ingest_jobs
 from mercato.plans import replay as replay_jobs
 from mercato.plans import streams as stream_jobs
 from mercato.schema import EVENT_COLUMNS, TABLE_SCHEMAS
+from mercato.sources.ingest import load_event_files, loaded_lines
+from mercato.sources.json_events import decode_event_lines, read_landing_files
+from mercato.sources.json_sink import write_json_events
 from mercato.sources.tables import interactions
 from tests.helpers import normalised
 from tests.test_decoding import _files, python_decode
@@ -55,6 +58,23 @@ def test_json_sink_round_trip(spark, medium_dir, scratch):
     assert "\\u00" not in head
 
 
+def test_json_files_reach_the_chosen_size(spark, medium_dir, scratch):
+    events = interactions(spark, medium_dir)
+    write_json_events(events, scratch, file_bytes=1 << 20)
+    sizes = [os.path.getsize(os.path.join(scratch, n)) for n in os.listdir(scratch) if n.endswith(".json")]
+    assert len(sizes) > 3 and all(0.8 < size / (1 << 20) < 1.25 for size in sizes)
+    lines = decode_event_lines(read_landing_files(spark, scratch, by_line=True)).select(*EVENT_COLUMNS)
+    whole = decode_event_lines(read_landing_files(spark, scratch)).select(*EVENT_COLUMNS)
+    assert normalised(lines.collect()) == normalised(whole.collect())
+
+
+def test_a_file_that_lands_again_on_another_day_is_not_loaded_twice(spark, scratch):
+    for day in ("2026-03-02", "2026-03-03"):
+        files = spark.sql(f"select 'a.json' file_name, timestamp '{day} 00:00:00' modified_at, '{{}}' body")
+        load_event_files(files, scratch)
+    assert loaded_lines(spark, scratch).count() == 1
+
+
 def test_ingest_is_idempotent_and_quarantines(spark, medium_dir, scratch):
     first = ingest_jobs.event_file_ingest(spark, medium_dir, root=scratch).count()
     again = ingest_jobs.event_file_ingest(spark, medium_dir, root=scratch)
