@@ -15,6 +15,11 @@ times its size, so suffixes are sorted only where they can matter:
 4. Within these, the strings around an anchor are compared in one piece; where
    pieces differ, the range of strings is halved and compared again.
 
+Where a text repeats itself with a short period, as in a row of dashes, nearly every
+byte would be an anchor.  All strings in such a stretch occur again one period on, so the
+stretch is removed without looking further, and only the anchors of its first period stay
+to be compared with other texts.
+
 A gram found very often gets narrower ranges from the start, so that the many
 different surroundings of one common passage go to different tasks.  Copies
 inside a task are settled there, and one of them stands for all.
@@ -57,9 +62,27 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a text: hash of the gram, its place, first and last start of its strings."""
-    parts = []
+def periodic_stretches(piece: np.ndarray, grams: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Stretches that repeat with one period, from anchors of equal grams at equal distances.
+
+    Gives the period and the first and last start of a string that lies in the stretch.
+    """
+    steps = np.where(grams[1:] == grams[:-1], np.diff(places), 0)
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(steps)) + 1, [len(steps)]])
+    periods = steps[bounds[:-1]] if len(steps) else steps
+    long_enough = (periods > 0) & (np.diff(bounds) * periods + GRAM >= LENGTH + periods) if len(steps) else periods > 0
+    for k in np.flatnonzero(long_enough):
+        period, begin, end = int(periods[k]), int(places[bounds[k]]), int(places[bounds[k + 1]]) + GRAM
+        if (piece[begin : end - period] == piece[begin + period : end]).all():
+            yield period, begin, end - LENGTH
+
+
+def anchors(text: bytes) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[tuple[int, int]]]:
+    """The anchors of a text: hash of the gram, its place, first and last start of its strings.
+
+    Also gives the first and last starts of strings that are known to repeat within the text.
+    """
+    parts, known = [], []
     for begin in range(0, max(len(text) - LENGTH + 1, 0), CHUNK):
         piece = np.frombuffer(text, np.uint8, min(CHUNK + LENGTH - 1, len(text) - begin), begin)
         hashes = _gram_hashes(piece)
@@ -75,21 +98,34 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         least = np.minimum(right[:n], left[REACH : REACH + n])
         starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         places = (least[starts] & np.uint64((1 << 21) - 1)).astype(np.int64)
-        parts.append((hashes[places].view(np.int64), places + begin, starts + begin, np.append(starts[1:], n) - 1 + begin))
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 4
+        ends = np.append(starts[1:], n) - 1
+        needed = np.ones(len(places), bool)
+        for period, first, last in periodic_stretches(piece, hashes[places], places):
+            known.append((first + begin, last + begin))
+            needed &= (starts < first + period) | (ends > last)
+        found = (hashes[places].view(np.int64), places + begin, starts + begin, ends + begin)
+        parts.append(tuple(x[needed] for x in found))
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 4, known
 
 
 def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per anchor; ``at`` holds its place and the distances to the first and last start."""
+    """One row per anchor; ``at`` holds its place and the distances to the first and last start.
+
+    Strings known to repeat give rows without a gram, ``at`` holding their first and last start.
+    """
+    names = ["gram", "doc", "at"]
     for batch in batches:
         grams, docs, places = [], [], []
         size = 0
 
         def rows() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(np.concatenate(x)) for x in (grams, docs, places)], ["gram", "doc", "at"])
+            return pa.record_batch([pa.array(np.concatenate(x)) for x in (grams, docs, places)], names)
 
         for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            gram, place, first, last = anchors(text or b"")
+            (gram, place, first, last), known = anchors(text or b"")
+            if known:
+                spans = pa.array([a << 32 | b for a, b in known], pa.int64())
+                yield pa.record_batch([pa.nulls(len(known), pa.int64()), pa.array([doc] * len(known), pa.int64()), spans], names)
             if len(gram):
                 grams.append(gram)
                 docs.append(np.full(len(gram), doc))
@@ -297,7 +333,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("doc", F.xxhash64("doc_id", F.xxhash64("text")))
 
     found = materialize(rows.select("doc", "text").mapInArrow(_anchor_rows, "gram long, doc long, at long"), f"{root}/anchors")
-    grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    grams = found.where("gram is not null").groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     grams = materialize(grams.select("gram", (F.col("n") > CROWD).alias("crowded")), f"{root}/grams")
     per_doc = found.join(grams, "gram").groupBy("doc").agg(F.collect_set(F.struct("at", "crowded")).alias("anchors"))
     per_doc = materialize(per_doc, f"{root}/repeated")
@@ -308,7 +344,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         _suffix_runs(tasks), "task int, run binary, doc_id long, text_hash long, first int, last int"
     )
     spans = runs.repartitionById(tasks, F.col("task")).mapInArrow(_merge_suffixes, "doc_id long, text_hash long, first int, last int")
-    cuts = spans.groupBy(F.xxhash64("doc_id", "text_hash").alias("doc")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    known = found.where("gram is null").select(
+        "doc", F.shiftright("at", 32).cast("int").alias("first"), F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("last")
+    )
+    spans = spans.select(F.xxhash64("doc_id", "text_hash").alias("doc"), "first", "last").unionByName(known)
+    cuts = spans.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     cut = F.arrow_udf(_cut_spans, "struct<bytes binary, n_removed long, n_spans long>")
     return texts.join(cuts, "doc", "left").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut("text", "spans").alias("kept")

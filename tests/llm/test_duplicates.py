@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import pyarrow as pa
 import xxhash
 
@@ -118,16 +119,38 @@ def simple_repeats(rows) -> Counter:
     return out
 
 
-def test_repeated_passages(docs, rows, no_docs, monkeypatch):
-    expected = simple_repeats([r for r in rows if len(r[1] or "") < 50_000])
-    short = docs.where("coalesce(length(text), 0) < 50000")
+# Texts made up for the test: stretches that repeat with a short period, alone, within and across texts.
+PERIODIC = [
+    "-" * 5000, "x" + "-" * 230 + "y", "-" * 200, "-" * 199, "-" * 201, "ab" * 700 + "c", "b" + "ab" * 110, "é" * 400,
+    "start " + "0, " * 90 + "0," + "1, " * 80 + " end", "0, " * 67, "1, " * 68, "z" * 250 + "-" * 250 + "z" * 250,
+    "".join(map(chr, range(33, 120))) * 5, "".join(map(chr, range(33, 120))) * 3, "=" * 263, "=" * 264 + "~" * 136,
+]
+
+
+def test_repeated_passages(spark, docs, rows, no_docs, monkeypatch):
+    more = [(100_000 + i, t) for i, t in enumerate(PERIODIC)]
+    expected = simple_repeats([*rows, *more])
+    table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(more, "doc_id long, text string"))
     for crowd in (substring_dedup.CROWD, 1):
         monkeypatch.setattr(substring_dedup, "CROWD", crowd)
-        found = substring_dedup.remove_repeats(short).collect()
+        found = substring_dedup.remove_repeats(table).collect()
         assert Counter((r.doc_id, r.n_bytes, bytes(r.kept.bytes), r.kept.n_removed, r.kept.n_spans) for r in found) == expected
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_each_periodic_text_alone(spark):
+    for i, text in enumerate(PERIODIC):
+        found = substring_dedup.remove_repeats(spark.createDataFrame([(i, text)], "doc_id long, text string")).first()
+        assert Counter([(i, found.n_bytes, bytes(found.kept.bytes), found.kept.n_removed, found.kept.n_spans)]) == simple_repeats([(i, text)])
+
+
+@pytest.mark.parametrize("pattern", [b"a", b"ab", b"0, ", b"-" * 63 + b"+"])
+def test_long_repetitive_texts_have_few_anchors(pattern):
+    (grams, *_), known = substring_dedup.anchors(pattern * (8_000_000 // len(pattern)))
+    assert len(grams) < 3000
+    assert sum(last - first for first, last in known) > 7_990_000
+
+
 def test_merging_runs_sorts_and_knows_common_prefixes():
     rng = random.Random(4)
     runs = [sorted((bytes(rng.choices(b"ab", k=rng.randrange(9))), b"%d" % r) for _ in range(rng.randrange(40))) for r in range(5)]
