@@ -122,6 +122,20 @@ def test_window_stream_golden(spark, scratch, max_files):
     ]
 
 
+def test_window_stream_goes_on_after_a_compaction(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for batches in ((0, 1), (2, 3)):
+        land_golden(landing, batches)
+        q = start_window_query(_events(spark, landing, 10), f"{scratch}/win", f"{scratch}/ckpt/win", bounded=True)
+        await_all([q], timeout_s=300)
+        assert SlotCountStore(spark, f"{scratch}/win").compact() is not None
+    store = SlotCountStore(spark, f"{scratch}/win")
+    assert {r.window_start[11:]: r.total_actions for r in store.documents().collect()} == {
+        "15:00:00": 4, "15:00:10": 1, "15:00:30": 1, "15:01:00": 2,
+    }
+    assert store.changelog().count() == 7
+
+
 def test_replay_matches_the_stream(spark, scratch):
     """Files landing in consecutive 10-second slots: the replay gives the stream's change log."""
     landing = os.path.join(scratch, "landing")
