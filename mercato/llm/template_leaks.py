@@ -6,7 +6,9 @@ of five template words are joined by hash.  A document holds an item when, in
 one stretch of it, at least four fifths of the item's windows occur.  The
 values in the placeholders must then fit: whatever stands for one value of the
 item must stand for it everywhere, so a question with new numbers is caught
-and an unrelated text of the same shape is not.
+and an unrelated text of the same shape is not.  An item too short for a window
+is one whole, and counts only with the very same values.  Each character of a
+script without spaces is a word.
 
 The items are taken in blocks of bounded size, each joined to all documents in
 one pass over their text, so neither side is shuffled.
@@ -21,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,8 @@ UNITS = frozenset(
 )
 NUMERAL = re.compile(r"[+-]?\d[\d.,:/]*").fullmatch
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+# Characters of scripts that set no space between words, with their marks (RE2 syntax).
+SPACELESS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)"
 SENTENCE_END = re.compile(r"[.!?:]['\")\]]*$").search
 
 
@@ -75,6 +80,7 @@ class Template(NamedTuple):
 
     forms: list[np.ndarray]
     at: np.ndarray
+    exact: np.ndarray  # hashes of the words' values, nothing replaced
 
 
 def _hash(word: str) -> int:
@@ -84,10 +90,10 @@ def _hash(word: str) -> int:
 SLOTS = {_hash(kind): kind for kind in (NUMBER, UNIT, NAME)}
 
 
-def window_hashes(words: np.ndarray) -> np.ndarray:
-    """One hash per window of ``WINDOW`` words."""
-    out = np.zeros(max(len(words) - WINDOW + 1, 0), np.uint64)
-    for k in range(WINDOW):
+def window_hashes(words: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """One hash per window of ``size`` words."""
+    out = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for k in range(size):
         part = words[k : k + len(out)]
         out = (out ^ (part + np.uint64(k))) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
@@ -96,10 +102,11 @@ def window_hashes(words: np.ndarray) -> np.ndarray:
 
 def templates(texts: pa.Array) -> Iterator[tuple[Template, list[str]]]:
     """The template of every text, with the batch's distinct values by word code."""
-    words = batch_words(texts)
+    words = batch_words(pc.replace_substring_regex(texts, SPACELESS, r" \1 "))
     forms = [template_word(w) for w in words.distinct]
     plain = np.array([_hash(f.first) if f.first else 0 for f in forms] or [0], np.uint64)
     inner = np.array([_hash(f.inner) if f.inner else 0 for f in forms] or [0], np.uint64)
+    exact = np.array([_hash(f.value) for f in forms] or [0], np.uint64)
     ends = np.array([SENTENCE_END(w) is not None for w in words.distinct] or [False])
     values = [f.value for f in forms]
     for a, b in zip(words.offsets, words.offsets[1:], strict=False):
@@ -111,7 +118,7 @@ def templates(texts: pa.Array) -> Iterator[tuple[Template, list[str]]]:
         for form in (plain[codes][real], named[real], inner[codes][real]):
             if not any((form == other).all() for other in forms):
                 forms.append(form)
-        yield Template(forms, codes[real]), values
+        yield Template(forms, codes[real], exact[codes[real]]), values
 
 
 class Item(NamedTuple):
@@ -128,9 +135,12 @@ class Items:
 
     def __init__(self, rows: list[tuple[int | None, str | None]]):
         self.items: list[Item] = []
+        self.short: dict[int, dict[int, set[int | None]]] = defaultdict(lambda: defaultdict(set))  # by length and hash
         hashes, owners, places = [], [], []
         for (item_id, text) in rows:
             ((template, values),) = templates(pa.array([text], pa.string()))
+            if 0 < len(template.at) < WINDOW:
+                self.short[len(template.at)][int(window_hashes(template.exact, len(template.at))[0])].add(item_id)
             for words in template.forms:
                 own = window_hashes(words)
                 if not len(own):
@@ -149,7 +159,7 @@ class Items:
 
     def search(self, template: Template, values: list[str]) -> Iterator[tuple[int | None, float, int, int, bool]]:
         """Items in a text: id, share of windows, first and last word, and whether values were changed."""
-        best: dict[int | None, tuple[float, int, int, bool]] = {}
+        best = self._short_items(template.exact)
         for words in template.forms:
             own = window_hashes(words)
             near = np.flatnonzero(self.seen[(own & np.uint64((1 << 20) - 1)).astype(np.int64)])
@@ -169,6 +179,19 @@ class Items:
         for item_id, found in best.items():
             yield item_id, *found
 
+    def _short_items(self, exact: np.ndarray) -> dict[int | None, tuple[float, int, int, bool]]:
+        """Where each item of fewer words than a window first stands; one of a single word must be the whole text."""
+        found = {}
+        for size, known in self.short.items():
+            if size == 1 and len(exact) > 1:
+                continue
+            own = window_hashes(exact, size)
+            places = np.flatnonzero(np.isin(own, np.fromiter(known, np.uint64, len(known))))
+            for code, first in zip(*np.unique(own[places], return_index=True), strict=True):
+                at = int(places[first])
+                found |= {item_id: (1.0, at, at + size - 1, False) for item_id in known[int(code)]}
+        return found
+
     def _stretch(
         self, item: Item, words: np.ndarray, pairs: list[tuple[int, int]], template: Template, values: list[str]
     ) -> tuple[float, int, int, bool] | None:
@@ -235,8 +258,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id`` (integer) and ``text``; other columns are ignored.  Gives
     ``doc_id, item_id, share`` (of the item's windows), ``first_word`` and
     ``last_word`` (counted among words with a letter or digit) and ``changed``
-    (the placeholders hold other values).  Null texts, and items of fewer than
-    five words, match nothing.  Repeated documents each get their rows.
+    (the placeholders hold other values).  Items of two to four words are found
+    only as they are, those of one word only as a whole document.  Null texts,
+    and texts without a letter or digit, match nothing.  Repeated documents
+    each get their rows.
     """
     names = ["doc_id", "item_id", "share", "first_word", "last_word", "changed"]
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.bool_()]

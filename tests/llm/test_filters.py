@@ -82,6 +82,50 @@ def test_benchmark_items_are_found_after_a_text_of_the_same_template():
             assert found == ([] if first is None else [(9, first, first + words - 1)])
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Invented items; 5 and 6 hold no letter or digit.
+    items = {
+        1: "Capital of France? Paris", 2: "Deep Thought", 3: "小明有12个苹果,吃了5个,还剩几个?", 4: "Mitochondria", 5: "?!", 6: "",
+        7: "ประเทศไทยมีกี่จังหวัด",
+    }
+    docs = {
+        1: "He asked: capital of France? PARIS, she said.", 2: "Capital of Spain? Paris", 3: "a deep thought", 4: "thought deep",
+        5: "题目:小红有30个苹果,吃了8个,还剩几个?答案是22。", 6: "小明今天没有吃苹果,他去了学校。", 7: "Mitochondria and more", 8: "mitochondria.",
+        9: "?! ...", 10: None, 11: "คำถาม ประเทศไทยมีกี่จังหวัด ครับ", 12: "of France? Paris",
+    }
+    found = template_leaks.benchmark_leaks(
+        spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (5, 3), (8, 4), (11, 7)}
+    assert {(r.first_word, r.last_word) for r in found if r.doc_id == 1} == {(2, 5)}
+
+
+def test_benchmark_items_like_brute_force():
+    """Plain words without names or numbers: every stretch of every text is tried."""
+    rng = random.Random(5)
+    size, share = template_leaks.WINDOW, template_leaks.LEAST_SHARE
+    for _ in range(60):
+        items = [[rng.choice("abcdefghij") for _ in range(rng.randrange(2, 16))] for _ in range(12)]
+        texts = []
+        for _ in range(25):
+            words = [rng.choice("abcdefghij") for _ in range(rng.randrange(30))]
+            planted = [w if rng.random() > 0.06 else "x" for w in rng.choice(items)]
+            at = rng.randrange(len(words) + 1)
+            texts.append(words[:at] + planted + words[at:])
+        expected = set()
+        for t, text in enumerate(texts):
+            for i, item in enumerate(items):
+                n = min(size, len(item))
+                parts = {tuple(item[k : k + n]) for k in range(len(item) - n + 1)}
+                own = [tuple(text[k : k + n]) for k in range(len(text) - n + 1)]
+                reach = len(item) * 5 // 4 + size + 1 if n == size else 1
+                if any(len(parts & set(own[k : k + reach])) >= share * len(parts) for k in range(len(own))):
+                    expected.add((t, i))
+        block = template_leaks.Items([(i, " ".join(item)) for i, item in enumerate(items)])
+        found = enumerate(template_leaks.templates(pa.array([" ".join(t) for t in texts])))
+        assert {(t, hit[0]) for t, (template, values) in found for hit in block.search(template, values)} == expected
+
+
 def test_segments_have_the_largest_sums():
     rng = random.Random(8)
     for _ in range(300):
