@@ -199,3 +199,21 @@ def test_pipeline_stages_keep_the_columns(spark, docs, small_dir):
         assert stage.columns == docs.columns
     assert 0 < stage.count() < docs.count()
     assert os.path.isdir(small_dir) and corpus_pipeline.run(spark, small_dir).count() > 0
+
+
+def test_pipeline_stages_tell_rows_apart_without_ids(spark, small_dir):
+    item = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).where("text is not null").orderBy("item_id").first().text
+    rng = random.Random(9)
+    one, two, three = (invented_text(rng, 60) for _ in range(3))
+    rows = [(None, one), (None, one), (4, one), (4, two), (4, three), (4, three), (None, item), (4, item), (None, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "row", 1) for i, t in rows], "doc_id long, text string, row string, key int")
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir)
+    assert single.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in single.collect()) == sorted([(4, one), (4, two), (4, three), (4, item), (8, "")])
+    clean = corpus_pipeline.drop_benchmark_documents(spark, docs, small_dir).collect()
+    assert sorted(map(str, clean)) == sorted(map(str, docs.where(F.coalesce("text", F.lit("")) != item).collect()))
+
+
+def test_pipeline_stages_take_an_empty_table(spark, docs, small_dir):
+    for _, function in corpus_pipeline.STAGES:
+        assert function(spark, docs.where("false"), small_dir).count() == 0
