@@ -5,12 +5,14 @@ with the same columns; the last returns packed training sequences.  Stages are
 written as Parquet in the session's checkpoint folder, so a lost executor
 repeats at most one of them.
 
-Rows are told apart by ``doc_id``.  Null and empty texts pass the filters; of
-all that are empty the near-duplicate stage keeps one.
+Rows are told apart by their place in the stored table, so null and repeated
+ids do no harm.  Null and empty texts pass the filters; of all that are empty
+the near-duplicate stage keeps one.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,21 +34,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``gone.id``."""
-    return docs.join(gone, docs["doc_id"] == gone["id"], "left_anti")
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every row as ``row``, with a ``key`` of its own: a hash of its file and its place there."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:  # not a stored table yet
+        docs = materialize(docs, work_dir(spark, "stage_input"))
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("key"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MOST_BITS_APART)
-    return _without(docs, groups.where("doc_id != component_id").select(F.col("doc_id").alias("id")))
+    """One document of each group of near-duplicates: the one with the smallest id, null last."""
+    rows = _keyed(spark, docs)
+    groups = simhash.near_duplicates(
+        rows.select(F.col("key").alias("doc_id"), "row.text"), jobs.SHINGLE_WORDS, jobs.MOST_BITS_APART
+    ).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"), "key")
+    ranks = rows.select("key", order.alias("rank"))
+    kept = groups.join(ranks, "key").groupBy("component_id").agg(F.min("rank").alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark in ``sf_dir``."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _without(docs, template_leaks.benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("id")))
+    rows = _keyed(spark, docs)
+    leaks = template_leaks.benchmark_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
