@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mercato.session import materialize, work_dir
 
 
-def _dictionary(ids: DataFrame, path: str) -> DataFrame:
+def id_codes(ids: DataFrame, path: str) -> DataFrame:
     """Distinct ids with order-preserving BIGINT codes, written as a table.
 
     ``orderBy`` range-partitions the ids and ``monotonically_increasing_id``
@@ -92,7 +92,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     root = work_dir(nodes.sparkSession, "connected_components")
     ids = nodes.select("id").where(F.col("id").isNotNull())
-    codes = _dictionary(ids, f"{root}/codes")
+    codes = id_codes(ids, f"{root}/codes")
     # Each round's links are written and compared with the previous round's.
 
     def step(links: DataFrame, i: int) -> DataFrame:

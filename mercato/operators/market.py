@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import unicodedata
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mercato.functions import slot_start, time_slot, utc_date
@@ -69,17 +72,102 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits per user: ``(user_id, session_start, session_end, events, products, bought)``.
 
     A gap of ``gap_minutes`` or more between a user's events starts a visit.
-    Events of one instant and product are combined before the sort by user.
+    Visits are first built within each hour, so a hot user's events are sorted
+    in many tasks; only the few pieces per hour are put in order by user.
     """
+    gap = gap_minutes * 60_000_000
     known = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
-    moments = known.groupBy("user_id", "ts", "product_id").agg(
+    moments = known.groupBy("user_id", time_slot("ts", HOUR).alias("hour"), "ts", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.coalesce(F.col("action_type") == PURCHASE, F.lit(False))).alias("bought")
     )
-    order = Window.partitionBy("user_id").orderBy("ts")
-    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order))
-    starts = moments.withColumn("starts", F.coalesce(pause >= gap_minutes * 60_000_000, F.lit(True)).cast("int"))
-    visits = starts.withColumn("visit", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return visits.groupBy("user_id", "visit").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("n").alias("events"),
+
+    def start_after_pause(order: WindowSpec, start: str, end: str) -> Column:
+        """The row's start if it comes after a pause, else null."""
+        pause = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order))
+        return F.when(F.coalesce(pause >= gap, F.lit(True)), F.col(start))
+
+    piece = ["user_id", "hour", "piece"]
+    within = Window.partitionBy("user_id", "hour").orderBy("ts")
+    begun = moments.withColumn("begins", start_after_pause(within, "ts", "ts"))
+    touched = begun.withColumn("piece", F.max("begins").over(within)).groupBy(*piece, "product_id").agg(
+        F.max("ts").alias("end"), F.sum("n").alias("n"), F.max("bought").alias("bought")
+    )
+    across = Window.partitionBy("user_id").orderBy("piece")
+    pieces = touched.groupBy(*piece).agg(F.max("end").alias("end"))
+    pieces = pieces.withColumn("begins", start_after_pause(across, "piece", "end"))
+    visits = pieces.select(*piece, F.max("begins").over(across).alias("session_start"))
+    return touched.join(visits, piece).groupBy("user_id", "session_start").agg(
+        F.max("end").alias("session_end"), F.sum("n").alias("events"),
         F.count_distinct("product_id").alias("products"), F.max("bought").alias("bought"),
-    ).drop("visit")
+    )
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """How many users of each first day came back: ``(cohort_day, days_after, cohort_users, active_users)``.
+
+    A user belongs to the first UTC day of their events, by event time.  One
+    aggregation gathers each user's days, at most one entry per calendar day.
+    """
+    known = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+    users = known.groupBy("user_id").agg(F.collect_set(utc_date("ts")).alias("days"))
+    active = users.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after")).agg(F.count(F.lit(1)).alias("active_users"))
+    whole = F.max(F.when(F.col("days_after") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return counts.select("cohort_day", "days_after", whole.alias("cohort_users"), "active_users")
+
+
+def regional_demand(events: DataFrame) -> DataFrame:
+    """Users, purchases and the median price paid per city and category, with subtotals.
+
+    ``(city, category, users, purchases, median_price)``; a null name stands
+    for all.  Names are equal when they agree in composed Unicode form and lower
+    case without white space around them.  Rows that agree in all event fields
+    are one event.  Events without a city or category count in the rows that
+    span all of them.
+    """
+
+    @F.arrow_udf("string")
+    def composed(names: pa.Array) -> pa.Array:
+        coded = names.dictionary_encode()  # pyarrow's own normalisation leaves letters decomposed
+        forms = [unicodedata.normalize("NFC", name) for name in coded.dictionary.to_pylist()]
+        return pa.array(forms, pa.string()).take(coded.indices)
+
+    def name(column: str) -> Column:
+        return F.btrim(F.lower(composed(column)), F.lit(" \t\n\x0b\x0c\r\u00a0"))
+
+    paid = F.when((F.col("action_type") == PURCHASE) & ~F.isnan("price"), F.col("price"))
+    once = events.select(*EVENT_COLUMNS).distinct().select(
+        name("user_city").alias("city"), name("product_cat").alias("category"), "user_id",
+        F.coalesce(F.col("action_type") == PURCHASE, F.lit(False)).cast("long").alias("purchase"), paid.alias("paid"),
+    )
+    totals = once.cube("city", "category").agg(
+        F.count_distinct("user_id").alias("users"), F.sum("purchase").alias("purchases"), F.median("paid").alias("median_price"),
+        F.grouping("city").alias("all_cities"), F.grouping("category").alias("all_categories"),
+    )
+    named = (F.col("city").isNotNull() | (F.col("all_cities") == 1)) & (F.col("category").isNotNull() | (F.col("all_categories") == 1))
+    return totals.where(named).drop("all_cities", "all_categories")
+
+
+def traffic_anomalies(events: DataFrame, hours: int = 24, deviations: int = 3) -> DataFrame:
+    """Hours in which an action was far more or less frequent than in the ``hours`` before.
+
+    ``(hour_start, action_type, events, expected, kind)`` with kind ``burst``
+    or ``outage``: the count lies more than ``deviations`` standard deviations
+    from the mean.  Hours without events count as zero.  The test is done on
+    whole numbers, so a count exactly at the bound is never reported.
+    """
+    actions = [LIKE, WISH, PURCHASE]
+    known = events.where(F.col("ts").isNotNull() & F.col("action_type").isin(actions))
+    counts = known.groupBy(time_slot("ts", HOUR).alias("hour"), "action_type").agg(F.count(F.lit(1)).alias("n"))
+    span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    slots = span.select("first", F.explode(F.sequence("first", "last")).alias("hour"))
+    every = slots.select("first", "hour", F.explode(F.array(*map(F.lit, actions))).alias("action_type"))
+    filled = every.join(counts, ["hour", "action_type"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("decimal(13,0)"))
+    before = Window.partitionBy("action_type").orderBy("hour").rowsBetween(-hours, -1)
+    judged = filled.withColumn("sum", F.sum("n").over(before)).withColumn("squares", F.sum(F.col("n") * F.col("n")).over(before))
+    off = F.col("n") * hours - F.col("sum")
+    unusual = off * off > (F.col("squares") * hours - F.col("sum") * F.col("sum")) * deviations**2
+    return judged.where((F.col("hour") >= F.col("first") + hours) & unusual).select(
+        slot_start("hour", HOUR).alias("hour_start"), "action_type", F.col("n").cast("long").alias("events"),
+        (F.col("sum").cast("double") / hours).alias("expected"), F.when(off > 0, "burst").otherwise("outage").alias("kind"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import analysis, elements, graph
 from mercato.operators.components import connected_components
+from mercato.operators.influence import pagerank
 from mercato.session import materialize, work_dir
 from mercato.sources.graph_store import GraphStore
 from mercato.sources.tables import interactions, read_table
@@ -152,6 +153,11 @@ def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connected_components(graph.vertex_candidates(events), graph.graph_edges(events))
 
 
+def graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every id over the distinct edges, which count in both directions."""
+    return pagerank(graph.graph_edges(_events(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------------------
 # A previously published graph
 # ---------------------------------------------------------------------------
