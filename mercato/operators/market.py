@@ -33,19 +33,26 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     """Users who liked, then wanted, then bought each product, and the mean time from like to purchase.
 
     The wish is the first at or after the first like, the purchase the first
-    at or after that wish.  One aggregation keeps the distinct times of each
-    user and product; nothing is joined.
+    at or after that wish.  Every step is one aggregation that keeps a single
+    time per user and product, however often they act.
     """
     known = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-    times = {a: F.when(F.col("action_type") == a, F.col("ts")) for a in (LIKE, WISH, PURCHASE)}
-    pairs = known.groupBy("product_id", "user_id").agg(
-        F.min(times[LIKE]).alias("liked"), F.collect_set(times[WISH]).alias("wishes"), F.collect_set(times[PURCHASE]).alias("purchases")
-    ).where(F.col("liked").isNotNull())
-    wanted = pairs.withColumn("wanted", F.array_min(F.filter("wishes", lambda t: t >= F.col("liked"))))
-    steps = wanted.withColumn("bought", F.array_min(F.filter("purchases", lambda t: t >= F.col("wanted"))))
+    pair = ["product_id", "user_id"]
+
+    def first_after(step: DataFrame, before: str, action: str, name: str) -> DataFrame:
+        """The users of ``step`` who did ``action`` at or after the time ``before``, and when first."""
+        done = known.where(F.col("action_type") == action).select(*pair, "ts").join(step, pair).where(F.col("ts") >= F.col(before))
+        return done.groupBy(*pair).agg(F.min("liked").alias("liked"), F.min("ts").alias(name))
+
+    likers = known.where(F.col("action_type") == LIKE).groupBy(*pair).agg(F.min("ts").alias("liked"))
+    wanters = first_after(likers, "liked", WISH, "wanted")
+    buyers = first_after(wanters, "wanted", PURCHASE, "bought")
+    steps = likers.unionByName(wanters.drop("liked"), True).unionByName(
+        buyers.select("product_id", (F.unix_micros("bought") - F.unix_micros("liked")).alias("took")), True
+    )
     return steps.groupBy("product_id").agg(
-        F.count("liked").alias("likers"), F.count("wanted").alias("wanters"), F.count("bought").alias("buyers"),
-        (F.avg(F.unix_micros("bought") - F.unix_micros("liked")) / 1_000_000).alias("mean_seconds"),
+        F.count("liked").alias("likers"), F.count("wanted").alias("wanters"), F.count("took").alias("buyers"),
+        (F.avg("took") / 1_000_000).alias("mean_seconds"),
     )
 
 
