@@ -156,3 +156,40 @@ def stream_change_log(classified: DataFrame, action: str = "action_type") -> Dat
         "action_type",
         F.sum("added").over(running).cast("long").alias("count"),
     )
+
+
+def losses_to_future_events(
+    events: DataFrame,
+    arrival: str = "modified_at",
+    slot_seconds: int = SLOT_SECONDS,
+    duration: str = WINDOW_DURATION,
+    delay_seconds: int = WATERMARK_SECONDS,
+) -> DataFrame:
+    """Events dated after their own arrival, with the number of events the stream drops because of each.
+
+    ``events`` has ``file_name, line_no, ts`` and the arrival time.  An event is lost if it is
+    dropped, but would be kept had no such event moved the watermark.  It counts for the first
+    event to arrive with the time that the watermark stood at (of one arrival, the first
+    file and line).  ``(file_name, line_no, <arrival>, ts, lost_events)``.
+    """
+    folder = work_dir(events.sparkSession, "future_events")
+    timed = events.where(F.col("ts").isNotNull() & F.col(arrival).isNotNull())
+    timed = materialize(timed.select("file_name", "line_no", arrival, "ts", time_slot(arrival, slot_seconds).alias("slot")), f"{folder}/timed")
+    dated_ahead = F.col("ts") > F.col(arrival)
+    maxima = timed.groupBy("slot").agg(F.max("ts").alias("any"), F.max(F.when(~dated_ahead, F.col("ts"))).alias("honest"))
+    maxima = materialize(maxima, f"{folder}/slots")
+    seen = max_at_least_before(maxima.select("slot", "any"), "slot", "any", gap=2).join(
+        max_at_least_before(maxima.select("slot", "honest"), "slot", "honest", gap=2), "slot"
+    ).select("slot", "any_before", "honest_before")
+
+    delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    end = F.col("window.end")
+    kept_otherwise = F.coalesce(end > F.col("honest_before") - delay, F.lit(True))
+    placed = timed.select("slot", F.window("ts", duration).alias("window")).join(seen, "slot")
+    losses = placed.where((end <= F.col("any_before") - delay) & kept_otherwise).groupBy(F.col("any_before").alias("ts")).agg(
+        F.count(F.lit(1)).alias("lost_events")
+    )
+    # The first event with that time arrived in a slot the watermark covers, since some event with it did.
+    first = F.min(F.struct(arrival, "file_name", "line_no")).alias("first")
+    causes = timed.where(dated_ahead).join(losses, "ts").groupBy("ts", "lost_events").agg(first)
+    return causes.select("first.file_name", "first.line_no", f"first.{arrival}", "ts", "lost_events")
