@@ -88,6 +88,15 @@ JOBS = {
     "purchase_funnel": market.purchase_funnel,
     "trending_products": market.trending_products,
     "user_sessions": market.user_sessions,
+    "product_recommendations": market.product_recommendations,
+    "user_retention": market.user_retention,
+    "regional_demand": market.regional_demand,
+    "traffic_anomalies": market.traffic_anomalies,
+    "price_drop_alerts": market.price_drop_alerts,
+    "coordinated_accounts": market.coordinated_accounts,
+    "similar_products": market.similar_products,
+    "user_erasure": ingest.user_erasure,
+    "future_event_losses": replay.future_event_losses,
 }
 
 
