@@ -42,7 +42,7 @@ def _rank(chars: int, doc_id: int | None) -> tuple[int, bool, int]:
 
 
 def fold_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One record per distinct content of a partition, or of each ``FOLDED_BYTES`` of it."""
+    """One record per distinct content of a partition, or of each ``FOLDED_BYTES`` of contents and ids."""
     record = TaskContext.get().partitionId() << 36
     table: dict[bytes, list] = {}  # content: best rank, its place in the ids, ids
     held = 0
@@ -79,6 +79,7 @@ def fold_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if rank < found[0]:
                     found[:2] = rank, len(found[2])
                 found[2].append(doc_id)
+                held += 40
         if held > FOLDED_BYTES:
             yield from flush()
     yield from flush()

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -34,6 +35,17 @@ def test_exact_duplicates(docs, rows, no_docs):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
 
 
+def test_the_ids_of_one_text_are_split_over_records(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    monkeypatch.setattr(exact_dedup, "FOLDED_BYTES", 100_000)
+    batches = [
+        pa.record_batch([pa.array(range(k, k + 1000)), pa.nulls(1000, pa.binary()), pa.array([0] * 1000)], ["doc_id", "text", "chars"])
+        for k in range(0, 20_000, 1000)
+    ]
+    sizes = pa.Table.from_batches(list(exact_dedup.fold_copies(iter(batches)))).column("size").to_pylist()
+    assert sum(sizes) == 20_000 and max(sizes) <= 4000
+
+
 def test_contents_that_do_not_fit_are_partitioned():
     contents = [str(k % 700).encode() * 9 for k in range(2000)]
     batch = pa.record_batch(
