@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ def test_url_rules_and_terms(spark):
         "http://free-bets.net/1": ("free-bets.net", "/1", None, "block"),
         "http://free.net/free": ("free.net", "/free", None, "allow"),
         "http://sussex.net/adults#porn": ("sussex.net", "/adults", None, "allow"),
+        "http://x.net/search?q=porn#a": ("x.net", "/search", None, "block"),
+        "http://freeporn.net/": ("freeporn.net", "/", None, "block"),
+        "http://winfree2.net/": ("winfree2.net", "/", None, "allow"),
         "no scheme/porn": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
@@ -36,6 +40,23 @@ def test_url_rules_and_terms(spark):
     assert url_filter.judge_urls(pages.where("false"), jobs.URL_RULES).count() == 0
 
 
+def test_terms_fill_whole_names(spark):
+    strict, soft = ("ab", "b"), ("a", "aba", "cc")
+    terms = [(t.upper(), True) for t in strict] + [(t, None) for t in soft] + [("b", False), (None, True), (" ", True)]
+    assert url_filter.vocabulary(spark.createDataFrame(terms, "term string, strict boolean")) == (strict, soft)
+
+    def splits(name: str) -> list[list[str]]:
+        """All ways to write a name as a row of terms."""
+        return [[t, *rest] for t in strict + soft if name.startswith(t) for rest in splits(name[len(t) :])] if name else [[]]
+
+    rng = random.Random(4)
+    automaton = url_filter._automaton(strict, soft)
+    for _ in range(3000):
+        text = "".join(rng.choices("abc1-./", [6, 6, 4, 1, 1, 1, 1], k=rng.randrange(14)))
+        expected = {t for name in re.split(r"[-./]", text) for row in splits(name) for t in row}
+        assert url_filter.term_hits(text, automaton) == (expected & set(strict), expected & set(soft)), text
+
+
 # An invented question.
 QUESTION = (
     "At noon Maria bought 12 apples at the market and gave 5 of them to her brother Tom. After that Maria paid "
