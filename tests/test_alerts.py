@@ -99,6 +99,14 @@ def test_accounts_meet_at_exactly_the_gap(spark):
     assert [tuple(r) for r in found] == [("a", "b", 3, 4, 4, start, start + late[0])]
 
 
+def test_pairs_of_accounts_are_counted_where_they_are_found(spark, events, capsys):
+    """The events are dealt out once, not joined to the pairs again; many small cells find the same."""
+    found = coordinated_accounts(events, 300, cell_meetings=50)
+    found.explain()
+    assert len(re.findall(r"ReadSchema: struct<[^>]*\bts:", capsys.readouterr().out)) == 1
+    assert {tuple(r) for r in found.collect()} == expected_pairs(events.collect(), dt.timedelta(minutes=300), 3)
+
+
 def own_ids(line: str) -> list[str] | None:
     """The top-level user ids of a line that is one JSON object."""
     try:
