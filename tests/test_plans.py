@@ -63,3 +63,12 @@ def test_scans_read_only_the_columns_used(spark, small_dir):
 def test_top_k_limits_before_the_shuffle(spark, small_dir):
     plan = _plan(graph_jobs.top_degree_vertices(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [graph_jobs.graph_counts, graph_jobs.interaction_graph, graph_jobs.merged_graph_degrees, graph_jobs.graph_summary_by_type],
+    ids=lambda j: j.__name__,
+)
+def test_distinct_elements_are_held_in_narrow_rows(spark, small_dir, job):
+    keys = [k.split(",") for k in re.findall(r"HashAggregate\(keys=\[([^\]]+)\]", _plan(job(spark, small_dir)))]
+    assert keys and max(map(len, keys)) <= 4
