@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +11,27 @@ from mercato.session import materialize, work_dir
 LIST_LENGTH = 10_000
 
 
-def _lists(links: DataFrame, path: str) -> DataFrame:
-    """``(node, size, other)`` links as lists ``(node, others)`` of about ``LIST_LENGTH``, written at ``path``.
+def _pieces(size: str) -> Column:
+    """How many lists the links of a node with ``size`` links are in."""
+    return F.ceil(F.col(size) / LIST_LENGTH)
 
-    Joins then move one number per link.  A hot node has many lists, so no row
-    or task takes all of its links.
+
+def _lists(links: DataFrame) -> DataFrame:
+    """``(node, size, other)`` links as kept lists ``(node, piece, others)`` of about ``LIST_LENGTH``.
+
+    A hot node has many lists, spread over the partitions.  The lists stay where
+    they are; only the values passed along them are shuffled.
     """
-    piece = F.pmod(F.xxhash64("other"), F.ceil(F.col("size") / LIST_LENGTH))
-    lists = links.groupBy("node", piece.alias("piece")).agg(F.sort_array(F.collect_list("other")).alias("others"))
-    return materialize(lists.select("node", "others"), path)
+    piece = F.pmod(F.xxhash64("other"), _pieces("size"))
+    lists = links.groupBy("node", piece.alias("piece")).agg(F.collect_list("other").alias("others"))
+    width = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lists.repartition(width, "node", "piece").persist(StorageLevel.DISK_ONLY)
 
 
 def _received(lists: DataFrame, values: DataFrame) -> DataFrame:
-    """``(node, sum)``: what every node gets if each ``(node, value)`` is passed along the node's links."""
-    passed = lists.join(values, "node").select(F.explode("others").alias("node"), "value")
+    """``(node, sum)``: what every node gets if each ``(node, degree, value)`` is passed along the node's links."""
+    copies = values.select("node", F.explode(F.sequence(F.lit(0).cast("long"), _pieces("degree") - 1)).alias("piece"), "value")
+    passed = lists.join(copies, ["node", "piece"]).select(F.explode("others").alias("node"), "value")
     return passed.groupBy("node").agg(F.sum("value").alias("sum"))
 
 
@@ -58,22 +66,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, m
 
     links = edges.join(end("src"), "src").select("dst", "src_node").join(end("dst"), "dst")
     links = materialize(links.select(F.col("src_node").alias("a"), F.col("dst_node").alias("b")), f"{root}/links")
-    to_sources = _lists(links.where("not a.target").select("b.node", "b.size", F.col("a.node").alias("other")), f"{root}/to_sources")
+    to_sources = _lists(links.where("not a.target").select("b.node", "b.size", F.col("a.node").alias("other")))
     to_targets = links.select(F.inline(F.array(
         F.struct("a.node", "a.size", F.col("b.node").alias("other")),
         F.when(F.col("a.target"), F.struct("b.node", "b.size", F.col("a.node").alias("other"))),
     ))).where("node is not null")
-    to_targets = _lists(to_targets, f"{root}/to_targets")
+    to_targets = _lists(to_targets)
     targets, sources = nodes.where("target").select("node", "degree"), nodes.where("not target").select("node", "degree")
 
     def of_sources(values: DataFrame, constant: float) -> DataFrame:
         """The sources' values that solve their equations, given the targets'."""
         value = (constant + damping * F.col("sum")) / F.col("degree")
-        return sources.join(_received(to_sources, values), "node").select("node", value.alias("value"))
+        return sources.join(_received(to_sources, values), "node").select("node", "degree", value.alias("value"))
 
     # Ranks in proportion to the degree are the first guess: each value, rank / degree, is 1 / total.
     first = F.when(F.col("target"), 1 / total).otherwise(base / F.col("degree") + damping / total)
-    received = _received(to_targets, nodes.select("node", first.alias("value")))
+    received = _received(to_targets, nodes.select("node", "degree", first.alias("value")))
     error = base + damping * F.col("sum") - F.col("degree") / total
     state = targets.join(received, "node").select("node", "degree", F.lit(1 / total).alias("value"), error.alias("error"))
     state = materialize(state.withColumn("step", F.col("error") / F.col("degree")), f"{root}/round=0")
@@ -86,7 +94,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, m
     for i in range(1, max_rounds + 1):
         if worst <= tolerance:
             break
-        steps = state.select("node", F.col("step").alias("value"))
+        steps = state.select("node", "degree", F.col("step").alias("value"))
         received = _received(to_targets, steps.unionByName(of_sources(steps, 0.0)))
         change = F.col("degree") * F.col("step") - damping * F.col("sum")
         state = materialize(state.join(received, "node").select(*state.columns, change.alias("change")), f"{root}/round={i}")
@@ -97,6 +105,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, m
         state = state.select("node", "degree", value.alias("value"), error.alias("error"), step.alias("step"))
     else:
         raise RuntimeError("ranks did not converge")
-    values = state.select("node", "value")
-    values = values.unionByName(of_sources(values, base))
+    values = state.select("node", "degree", "value")
+    values = materialize(values.unionByName(of_sources(values, base)).select("node", "value"), f"{root}/values")
+    to_sources.unpersist()
+    to_targets.unpersist()
     return nodes.join(values, "node").select("id", "degree", (F.col("degree") * F.col("value")).alias("rank"))

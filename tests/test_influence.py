@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from mercato.operators import influence
 from mercato.operators.graph import graph_edges
 from mercato.operators.influence import pagerank
 from mercato.plans.graph import graph_pagerank
@@ -50,3 +51,12 @@ def test_ranks_of_odd_graphs(spark):
 def test_ranks_of_the_interaction_graph(spark, small_dir):
     edges = [(e.src, e.dst) for e in graph_edges(interactions(spark, small_dir)).collect()]
     check(graph_pagerank(spark, small_dir).collect(), edges)
+
+
+def test_few_rounds_and_hot_nodes_in_many_lists(spark, monkeypatch):
+    """Links between buyers and products settle in ten rounds, however many lists a node's links are in."""
+    monkeypatch.setattr(influence, "LIST_LENGTH", 7)
+    rng = random.Random(2)
+    edges = [(f"user{rng.randrange(150)}", f"product{int(40 * rng.random() ** 2)}") for _ in range(1500)]
+    edges += [(f"user{i}", "product0") for i in range(150)]
+    check(pagerank(spark.createDataFrame(edges, "src string, dst string"), max_rounds=10).collect(), edges)
