@@ -33,6 +33,7 @@ from mercato.schema import EVENT_COLUMNS
 
 TEXT_FIELDS = EVENT_COLUMNS[1:-1]
 NUMBER_TYPES = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+BLANKS = " \t\n\x0b\f\r"
 
 
 def body_lines(files: DataFrame, body: str = "body") -> DataFrame:
@@ -41,53 +42,56 @@ def body_lines(files: DataFrame, body: str = "body") -> DataFrame:
     Adds ``line_no`` (1-based, blank lines counted) and ``line``; the body
     column itself is dropped.  A body with no line gives no row.
     """
-    text = F.regexp_replace(F.col(body), "^\\x{FEFF}", "")
+    text = F.when(F.col(body).startswith("\ufeff"), F.substring(body, 2, 1 << 30)).otherwise(F.col(body))
     exploded = files.select(
         *[c for c in files.columns if c != body],
-        F.posexplode(F.split(text, "\r?\n")).alias("pos", "line"),
+        F.posexplode(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")).alias("pos", "line"),
     )
     return (
-        exploded.where(~F.col("line").rlike(r"^\s*$"))
+        exploded.where(F.ltrim("line", F.lit(BLANKS)) != "")
         .withColumn("line_no", (F.col("pos") + 1).cast("int"))
         .drop("pos")
     )
 
 
-def decode_line(line: Column) -> dict[str, Column]:
-    """Column expressions of the decoded event fields of one line.
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Decode the column ``line``: adds the eight event fields and ``corrupt_record``.
 
-    Returns the eight fields (``ts`` for the event time) and ``corrupt_record``
-    (null for a good record, else the raw line).
+    ``ts`` is the event time; ``corrupt_record`` is null for a good record, else the
+    raw line.  Each step is a projection of its own, as Spark evaluates an expression
+    again in every branch that uses it: in one projection it would parse a line
+    once per field and more.
     """
     # The parser stops at the end of the first array, so the line's own hash
     # follows it there: it is found only if the line is one value and no more.
-    end = F.xxhash64(line)
-    parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), end.cast("string"), F.lit("]")))
-
-    def kind(path: str) -> Column:
-        """Type of the value at a path; null when there is none."""
-        return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-
-    def typed(name: str, pattern: str, type_: str) -> tuple[Column, Column]:
-        """A field's value if its type fits, and whether it has another type."""
-        found = F.coalesce(kind(f"$[0].{name}"), F.lit("VOID"))
-        value = F.when(is_object & found.rlike(pattern), F.try_variant_get(parsed, f"$[0].{name}", type_))
-        return value, (found != "VOID") & value.isNull()
-
-    whole = F.try_variant_get(parsed, "$[1]", "long") == end
-    is_object = F.coalesce(kind("$[0]").startswith("OBJECT") & whole, F.lit(False))
-    fields, faults = {}, [~is_object]
-    written, _ = typed("timestamp", "^STRING", "string")
-    fields["ts"] = F.when(written.rlike(ISO_DATETIME_PATTERN), written.try_cast("timestamp"))
-    faults.append((F.coalesce(kind("$[0].timestamp"), F.lit("VOID")) != "VOID") & fields["ts"].isNull())
-    for name in TEXT_FIELDS:
-        fields[name], fault = typed(name, "^STRING", "string")
-        faults.append(fault)
-    price, fault = typed("price", NUMBER_TYPES, "double")
-    fields["price"] = F.when(F.abs(price) < float("inf"), price)
-    faults += [fault, price.isNotNull() & fields["price"].isNull()]
-    fields["corrupt_record"] = F.when(reduce(or_, faults), line)
-    return fields
+    end = F.xxhash64("line")
+    parsed = lines.withColumn(
+        "_parsed", F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(","), end.cast("string"), F.lit("]")))
+    )
+    whole = F.try_variant_get("_parsed", "$[1]", "long") == end
+    fields = ("timestamp", *TEXT_FIELDS, "price")
+    record = F.try_variant_get("_parsed", "$[0]", f"struct<{','.join(f'{name}:variant' for name in fields)}>")
+    records = parsed.select(*lines.columns, F.when(whole, record).alias("_record"))
+    kinds = records.withColumns(
+        {f"_{name}_type": F.coalesce(F.schema_of_variant(F.col("_record")[name]), F.lit("VOID")) for name in fields}
+    )
+
+    def typed(name: str, type_: str) -> Column:
+        """A field's value if its type fits."""
+        kind = F.col(f"_{name}_type")
+        fits = kind.rlike(NUMBER_TYPES) if name == "price" else kind == "STRING"
+        return F.when(fits, F.try_variant_get(F.col("_record")[name], "$", type_))
+
+    values = kinds.withColumns({f"_{name}": typed(name, "double" if name == "price" else "string") for name in fields})
+    time = F.when(F.col("_timestamp").rlike(ISO_DATETIME_PATTERN), F.col("_timestamp").try_cast("timestamp"))
+    price = F.when(F.abs("_price") < float("inf"), F.col("_price"))
+    decoded = values.select(
+        *lines.columns, "_record", *[f"_{name}_type" for name in fields],
+        time.alias("ts"), *[F.col(f"_{name}").alias(name) for name in TEXT_FIELDS], price.alias("price"),
+    )
+    faults = [(F.col(f"_{name}_type") != "VOID") & F.col(column).isNull() for name, column in zip(fields, EVENT_COLUMNS, strict=True)]
+    corrupt = F.when(reduce(or_, faults, F.col("_record").isNull()), F.col("line"))
+    return decoded.select(*lines.columns, *EVENT_COLUMNS, corrupt.alias("corrupt_record"))
 
 
 def decode_event_lines(files: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -98,13 +102,7 @@ def decode_event_lines(files: DataFrame, body: str = "body", keep: tuple[str, ..
     seller_id, action_type, price, corrupt_record``.
     """
     lines = body_lines(files.select("file_name", *keep, body), body)
-    parsed = lines.withColumn("_rec", F.struct(*[c.alias(n) for n, c in decode_line(F.col("line")).items()]))
-    return parsed.select(
-        "file_name",
-        "line_no",
-        *keep,
-        *[F.col(f"_rec.{n}").alias(n) for n in (*EVENT_COLUMNS, "corrupt_record")],
-    )
+    return decode_lines(lines).select("file_name", "line_no", *keep, *EVENT_COLUMNS, "corrupt_record")
 
 
 # ---------------------------------------------------------------------------
@@ -139,7 +137,7 @@ def _landing_rows(reader, root: str, by_line: bool) -> DataFrame:
     return text.load(root).select(
         relative_file_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.regexp_replace("value", "\r$", "").alias("body"),
+        F.when(F.contains("value", F.lit("\r")), F.regexp_replace("value", "\r$", "")).otherwise(F.col("value")).alias("body"),
     )
 
 

@@ -175,3 +175,9 @@ def test_nested_keys_are_not_fields(spark):
     line = '{"extra": {"user_id": 5, "price": "x"}, "user_id": "u1", "price": 2, "timestamp": "2026-03-02T00:00:00Z"}'
     row = decode_event_lines(spark.createDataFrame([("f", line)], "file_name string, body string")).first()
     assert (row.user_id, row.price, row.corrupt_record) == ("u1", 2.0, None)
+
+
+def test_a_line_is_parsed_once(spark, capsys):
+    decode_event_lines(spark.createDataFrame([("f", "{}")], "file_name string, body string")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("parseJson") == 1
