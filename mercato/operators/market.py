@@ -130,7 +130,8 @@ def regional_demand(events: DataFrame) -> DataFrame:
     for all.  Names are equal when they agree in composed Unicode form and lower
     case without white space around them.  Rows that agree in all event fields
     are one event.  Events without a city or category count in the rows that
-    span all of them.
+    span all of them.  A task holds the places of one user at a time, and medians are read
+    off sorted prices, so that neither has to fit in memory for a whole group.
     """
 
     @F.arrow_udf("string")
@@ -142,17 +143,40 @@ def regional_demand(events: DataFrame) -> DataFrame:
     def name(column: str) -> Column:
         return F.btrim(F.lower(composed(column)), F.lit(" \t\n\x0b\x0c\r\u00a0"))
 
-    paid = F.when((F.col("action_type") == PURCHASE) & ~F.isnan("price"), F.col("price"))
-    once = events.select(*EVENT_COLUMNS).distinct().select(
-        name("user_city").alias("city"), name("product_cat").alias("category"), "user_id",
-        F.coalesce(F.col("action_type") == PURCHASE, F.lit(False)).cast("long").alias("purchase"), paid.alias("paid"),
+    def place(city: Column, category: Column) -> Column:
+        return F.struct(city.alias("city"), category.alias("category"))
+
+    all_names = F.lit(None).cast("string")
+    city, category = F.col("city"), F.col("category")
+    names = [name("user_city").alias("city"), name("product_cat").alias("category")]
+
+    pair = F.when(city.isNotNull() & category.isNotNull(), place(city, category))
+    visitors = events.select("user_id", *names).groupBy("user_id").agg(
+        F.collect_set(pair).alias("pairs"), F.collect_set("city").alias("cities"), F.collect_set("category").alias("categories")
+    )
+    places = F.concat(
+        "pairs", F.transform("cities", lambda c: place(c, all_names)), F.transform("categories", lambda c: place(all_names, c)),
+        F.array(place(all_names, all_names)),
+    )
+    users = visitors.select("user_id", F.inline(places)).groupBy("city", "category").agg(F.count("user_id").alias("users"))
+
+    once = events.where(F.col("action_type") == PURCHASE).select(*EVENT_COLUMNS).distinct()
+    spans = F.array_distinct(F.array(*[place(a, b) for a in (city, all_names) for b in (category, all_names)]))
+    paid = once.select(*names, F.when(~F.isnan("price"), F.col("price")).alias("paid")).select("paid", F.inline(spans))
+    prices = paid.groupBy("city", "category", "paid").agg(F.count(F.lit(1)).alias("n"), F.count("paid").alias("priced"))
+    group = Window.partitionBy("city", "category").orderBy("paid")
+    every = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = prices.withColumns({"all": F.sum("priced").over(every), "last": F.sum("priced").over(so_far)})
+    # An even number of prices has two in the middle: at least half of all lie at or below the one, and at or above the other.
+    middle = F.when((F.col("last") * 2 >= F.col("all")) & ((F.col("last") - F.col("priced")) * 2 <= F.col("all")), F.col("paid"))
+    sales = ranked.groupBy("city", "category").agg(
+        F.sum("n").alias("purchases"), (F.min(middle) / 2 + F.max(middle) / 2).alias("median_price")
     )
-    totals = once.cube("city", "category").agg(
-        F.count_distinct("user_id").alias("users"), F.sum("purchase").alias("purchases"), F.median("paid").alias("median_price"),
-        F.grouping("city").alias("all_cities"), F.grouping("category").alias("all_categories"),
+    return users.unionByName(sales, True).groupBy("city", "category").agg(
+        F.coalesce(F.sum("users"), F.lit(0)).alias("users"), F.coalesce(F.sum("purchases"), F.lit(0)).alias("purchases"),
+        F.max("median_price").alias("median_price"),
     )
-    named = (F.col("city").isNotNull() | (F.col("all_cities") == 1)) & (F.col("category").isNotNull() | (F.col("all_categories") == 1))
-    return totals.where(named).drop("all_cities", "all_categories")
 
 
 def traffic_anomalies(events: DataFrame, hours: int = 24, deviations: int = 3) -> DataFrame:
