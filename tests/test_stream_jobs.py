@@ -13,6 +13,7 @@ from mercato.plans import ingest as ingest_jobs
 from mercato.plans import replay as replay_jobs
 from mercato.plans import streams as stream_jobs
 from mercato.schema import EVENT_COLUMNS, TABLE_SCHEMAS
+from mercato.session import use_rocksdb_state
 from mercato.sources.ingest import load_event_files, loaded_lines
 from mercato.sources.json_events import decode_event_lines, read_landing_files
 from mercato.sources.json_sink import write_json_events
@@ -33,6 +34,12 @@ def test_stream_degrees_equal_batch(spark, medium_dir, scratch):
     assert normalised(got) == normalised(graph_jobs.vertex_degrees(spark, medium_dir).collect())
 
 
+def test_stream_state_is_written_without_counting_its_rows(spark):
+    session = spark.newSession()
+    use_rocksdb_state(session)
+    assert session.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+
+
 def test_landing_graph_stream_equals_batch_over_decoded_lines(spark, medium_dir, scratch):
     from mercato.operators.graph import interaction_graph
 
